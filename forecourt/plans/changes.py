@@ -117,3 +117,76 @@ def run_delete_cascade(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root, ["cars", "profiles", "car_sales"])
     keys = changes.removable_cars(t)
     return delete_cars(spark, root, keys, new_work_dir(spark, "delete-cascade"))
+
+
+# --- reference SQL ---------------------------------------------------------------------------
+
+def _update_sql() -> str:
+    from .feed import _BAD, _SETTABLE, CONFORMED_CTE
+    cols = ["model", "date_of_production", "category", "color", "bodywork", "price", "transmission", "engine",
+            "engine_volume"]
+    proposed = ",\n       ".join(
+        f"CASE WHEN c.car_id IS NOT NULL AND list_contains(c.set_columns, '{x}') THEN c.{x} ELSE p.{x} END AS {x}, "
+        f"p.{x} AS old_{x}" for x in cols)
+    final = ",\n       ".join(f"CASE WHEN apply THEN {x} ELSE old_{x} END AS {x}" for x in cols)
+    return f"""
+WITH feed AS (SELECT * FROM profile_feed), {CONFORMED_CTE},
+ch AS (SELECT * FROM conformed
+       WHERE op = 'update' AND car_id IS NOT NULL
+         AND len(list_filter(set_columns, lambda x: x IS NULL OR x NOT IN ({_SETTABLE}))) = 0
+         AND len({_BAD}) = 0
+       QUALIFY row_number() OVER (PARTITION BY car_id ORDER BY changed_at DESC, feed_id DESC) = 1),
+res AS (SELECT p.car_id, p.created_at, p.updated_at, c.car_id IS NOT NULL AS has,
+       {proposed}
+       FROM profiles p LEFT JOIN ch c ON c.car_id = p.car_id),
+bad AS (SELECT DISTINCT car_id FROM res WHERE has AND (
+          price IS NULL OR price < 0 OR length(trim(model, ' ')) = 0 OR engine_volume <= 0
+          OR transmission NOT IN ('automatic', 'manual', 'robot', 'DSG')
+          OR engine NOT IN ('petrol', 'diesel', 'hybrid', 'electric') OR category NOT IN ('new', 'used')
+          OR bodywork NOT IN ('coupe', 'wagon', 'sedan', 'suv', 'hatchback', 'convertible'))),
+fin AS (SELECT res.*, has AND car_id NOT IN (SELECT car_id FROM bad) AS apply FROM res)
+SELECT car_id, {final},
+       created_at, CASE WHEN apply THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE updated_at END AS updated_at
+FROM fin
+"""
+
+
+UPDATE_ROWS_SQL = _update_sql()
+
+DELETE_RESTRICT_SQL = """
+SELECT DISTINCT 'cars' AS table_name, 'fk_profiles_car' AS rule, CAST(id AS VARCHAR) AS row_key
+FROM cars WHERE id IN (SELECT car_id FROM profiles)
+UNION ALL
+SELECT DISTINCT 'cars', 'fk_sales_car', CAST(id AS VARCHAR) FROM cars WHERE id IN (SELECT car_id FROM car_sales)
+UNION ALL
+SELECT DISTINCT 'dealers', 'fk_sales_dealer', CAST(dealer_id AS VARCHAR)
+FROM dealers WHERE dealer_id IN (SELECT dealer_id FROM car_sales)
+UNION ALL
+SELECT DISTINCT 'buyers', 'fk_sales_client', CAST(id AS VARCHAR) FROM buyers WHERE id IN (SELECT client_id FROM car_sales)
+"""
+
+
+def _gone(col: str, keys: str) -> str:
+    return f"coalesce({col} IN (SELECT id FROM {keys}), false)"
+
+
+DELETE_CASCADE_SQL = f"""
+WITH k AS (SELECT DISTINCT id FROM cars
+           WHERE id NOT IN (SELECT car_id FROM profiles) AND id NOT IN (SELECT car_id FROM car_sales)),
+ga AS (SELECT id FROM photo_albums WHERE {_gone('car_id', 'k')}),
+gm AS (SELECT id FROM media WHERE {_gone('car_id', 'k')})
+SELECT 'cars' AS table_name, (SELECT count(*) FROM cars) AS rows_before,
+       (SELECT count(*) FROM cars WHERE NOT {_gone('id', 'k')}) AS rows_after
+UNION ALL SELECT 'profiles', (SELECT count(*) FROM profiles), (SELECT count(*) FROM profiles)
+UNION ALL SELECT 'car_sales', (SELECT count(*) FROM car_sales), (SELECT count(*) FROM car_sales)
+UNION ALL SELECT 'listings', (SELECT count(*) FROM listings),
+       (SELECT count(*) FROM listings WHERE NOT {_gone('car_id', 'k')})
+UNION ALL SELECT 'car_services', (SELECT count(*) FROM car_services),
+       (SELECT count(*) FROM car_services WHERE NOT {_gone('car_id', 'k')})
+UNION ALL SELECT 'media', (SELECT count(*) FROM media), (SELECT count(*) FROM media WHERE NOT {_gone('car_id', 'k')})
+UNION ALL SELECT 'photo_albums', (SELECT count(*) FROM photo_albums),
+       (SELECT count(*) FROM photo_albums WHERE NOT {_gone('car_id', 'k')})
+UNION ALL SELECT 'album_media', (SELECT count(*) FROM album_media),
+       (SELECT count(*) FROM album_media WHERE NOT {_gone('car_id', 'k')} AND NOT {_gone('album_id', 'ga')}
+                                           AND NOT {_gone('media_id', 'gm')})
+"""
