@@ -33,54 +33,39 @@ from pyspark.sql import functions as F
 OUTPUT_COLUMNS = ("_pos", "_cum", "_prev", "_lower", "_ties", "_n", "_total")
 
 
-def _eq(a: DataFrame, b: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        e = a[c].eqNullSafe(b[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def ordered_scan(df: DataFrame, group: str, value: str, tiebreak: list[str],
                  partitions: int | None = None) -> DataFrame:
     """Add ordered statistics of ``value`` within ``group`` (see module docs)."""
     cols = df.columns
+    # The group travels as a one-field struct: never NULL itself, and equal
+    # for equal values (NULL included), so plain equi-joins match NULL groups
+    # and keep the partitioning of the windows.
     # A content hash makes the order total among rows that differ anywhere;
     # identical rows may take either position, which nobody can observe.
-    d = df.withColumn("_u", F.xxhash64(*[F.col(c) for c in cols]))
+    d = df.withColumn("_g", F.struct(F.col(group).alias("g"))) \
+        .withColumn("_u", F.xxhash64(*[F.col(c) for c in cols]))
     order = [value, *tiebreak, "_u"]
-    keys = [group, *order]
+    keys = ["_g", *order]
     d = d.repartitionByRange(partitions, *keys) if partitions else d.repartitionByRange(*keys)
     d = d.withColumn("_pid", F.spark_partition_id())
 
-    local = Window.partitionBy("_pid", group).orderBy(*order)
-    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_value = Window.partitionBy("_pid", group).orderBy(value)
-    same_value = Window.partitionBy("_pid", group, value)
-    d = d.select(
-        *cols, "_pid",
-        F.row_number().over(local).alias("_lpos"),
-        F.sum(value).over(running).alias("_lcum"),
-        F.lag(value).over(local).alias("_lprev"),
-        F.rank().over(by_value).alias("_lrank"),
-        F.count(F.lit(1)).over(same_value).alias("_lties"),
-    )
-
-    s = d.groupBy("_pid", group).agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.sum(value).alias("sm"),
+    # Slice summaries from counts per (slice, group, value): aggregates only.
+    per_value = d.groupBy("_pid", "_g", value).agg(F.count(F.lit(1)).alias("k"))
+    s = per_value.groupBy("_pid", "_g").agg(
+        F.sum("k").alias("cnt"),
+        F.sum(F.col(value) * F.col("k")).alias("sm"),
         F.min(value).alias("first_v"),
         F.max(value).alias("last_v"),
-        F.min_by("_lties", value).alias("head_run"),
-        F.max_by("_lties", value).alias("tail_run"),
+        F.min_by("k", value).alias("head_run"),
+        F.max_by("k", value).alias("tail_run"),
     )
-    by_slice = Window.partitionBy(group).orderBy("_pid")
+    by_slice = Window.partitionBy("_g").orderBy("_pid")
     before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(group)
-    tail_chain = Window.partitionBy(group, "last_v").orderBy("_pid")
-    head_chain = Window.partitionBy(group, "first_v").orderBy("_pid")
+    whole = Window.partitionBy("_g")
+    tail_chain = Window.partitionBy("_g", "last_v").orderBy("_pid")
+    head_chain = Window.partitionBy("_g", "first_v").orderBy("_pid")
     s = s.select(
-        "_pid", group, "first_v", "last_v", "head_run", "tail_run",
+        "_pid", "_g", "first_v", "last_v", "head_run", "tail_run",
         F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("cnt_before"),
         F.coalesce(F.sum("sm").over(before), F.lit(0)).alias("sum_before"),
         F.lag("last_v").over(by_slice).alias("prev_last"),
@@ -92,24 +77,32 @@ def ordered_scan(df: DataFrame, group: str, value: str, tiebreak: list[str],
         .alias("head_through"),
     )
     # Tie runs that cross slice borders: totals per (group, boundary value).
-    tails = s.groupBy(group, F.col("last_v").alias("v")).agg(F.sum("tail_run").alias("tail_total"))
-    heads = s.groupBy(group, F.col("first_v").alias("v")).agg(F.sum("head_run").alias("head_total"))
-    s = (s.join(tails.withColumnRenamed(group, "_g1"),
-                F.col(group).eqNullSafe(F.col("_g1")) & (F.col("first_v") == F.col("v")), "left")
-         .drop("_g1", "v")
-         .join(heads.withColumnRenamed(group, "_g2"),
-               F.col(group).eqNullSafe(F.col("_g2")) & (F.col("last_v") == F.col("v")), "left")
-         .drop("_g2", "v"))
+    tails = s.groupBy("_g", F.col("last_v").alias("first_v")).agg(F.sum("tail_run").alias("tail_total"))
+    heads = s.groupBy("_g", F.col("first_v").alias("last_v")).agg(F.sum("head_run").alias("head_total"))
+    s = s.join(tails, ["_g", "first_v"], "left").join(heads, ["_g", "last_v"], "left")
     all_same = F.col("first_v") == F.col("last_v")
     s = s.select(
-        F.col("_pid").alias("_pid_o"), F.col(group).alias("_grp_o"), "first_v", "last_v", "cnt_before",
-        "sum_before", "prev_last", "_n", "_total",
+        "_pid", "_g", "first_v", "last_v", "cnt_before", "sum_before", "prev_last",
+        F.col("_n").cast("long").alias("_n"), "_total",
         F.when(all_same, F.col("tail_before")).otherwise(F.coalesce("tail_total", F.lit(0))).alias("carry_in"),
         F.when(all_same, F.col("head_total") - F.col("head_through"))
         .otherwise(F.coalesce("head_total", F.lit(0))).alias("carry_out"),
     )
 
-    j = d.join(s, (d["_pid"] == s["_pid_o"]) & d[group].eqNullSafe(s["_grp_o"]), "inner")
+    local = Window.partitionBy("_pid", "_g").orderBy(*order)
+    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_value = Window.partitionBy("_pid", "_g").orderBy(value)
+    same_value = Window.partitionBy("_pid", "_g", value)
+    d = d.select(
+        *cols, "_pid", "_g",
+        F.row_number().over(local).alias("_lpos"),
+        F.sum(value).over(running).alias("_lcum"),
+        F.lag(value).over(local).alias("_lprev"),
+        F.rank().over(by_value).alias("_lrank"),
+        F.count(F.lit(1)).over(same_value).alias("_lties"),
+    )
+
+    j = d.join(s, ["_pid", "_g"], "inner")
     v = F.col(value)
     at_first = v == F.col("first_v")
     at_last = v == F.col("last_v")
