@@ -11,8 +11,8 @@ is written as aggregations instead of a replay loop:
 * ``delete`` always leaves a car without a profile, and an ``insert`` of a
   known car always leaves it with one, while an ``update`` changes neither.
   So the state *before* a change is the state set by the last delete or
-  insert before it (or the stored state), found with a ``last(...,
-  ignorenulls)`` window per car.
+  insert before it (or the stored state), found with ``last_before``, which
+  splits a car with a huge number of changes over many tasks.
 * From that, each change is effective or not (an insert needs no profile, an
   update or delete needs one). The final row starts from the last effective
   insert (or the stored profile) and takes, per column, the value of the
@@ -22,13 +22,14 @@ is written as aggregations instead of a replay loop:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import local_date
 from ..functions.text import is_blank
 from ..schema import (BODY_TYPES, CATEGORY_TYPES, ENGINE_TYPES, PROFILE_VALUE_COLUMNS, PROFILES,
                       TRANSMISSION_TYPES)
+from .ordered import last_before
 from .versions import latest_profiles
 
 OPS = ("insert", "update", "delete")
@@ -170,12 +171,12 @@ def _positioned(valid: DataFrame, current: DataFrame, cars: DataFrame) -> DataFr
     const = (F.when(F.col("op") == "delete", F.lit("A"))
              .when((F.col("op") == "insert") & F.col("_known").isNotNull(), F.lit("P")))
     initial = F.when(F.col("_stored").isNotNull(), F.lit("P")).otherwise(F.lit("A"))
-    w = Window.partitionBy("car_id").orderBy("changed_at", "feed_id")
-    before = F.last(const, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    v = v.withColumn("_const", const).withColumn("_before", F.coalesce(before, initial))
+    v = v.withColumn("_const", const)
+    v = last_before(v, "car_id", ["changed_at", "feed_id"], "_const", "_last_const")
+    v = v.withColumn("_initial", initial).withColumn("_before", F.coalesce("_last_const", "_initial"))
     effective = (((F.col("op") == "insert") & F.col("_known").isNotNull() & (F.col("_before") == "A"))
                  | (F.col("op").isin("update", "delete") & (F.col("_before") == "P")))
-    return v.withColumn("_effective", effective).withColumn("_initial", initial)
+    return v.withColumn("_effective", effective)
 
 
 def inapplicable_reason(positioned: DataFrame) -> Column:
@@ -200,8 +201,8 @@ def merge_feed(profiles: DataFrame, feed: DataFrame, cars: DataFrame, now) -> tu
 
     order = F.struct("changed_at", "feed_id")
     eff_insert = F.col("_effective") & (F.col("op") == "insert")
-    per_car = Window.partitionBy("car_id")
-    pos = pos.withColumn("_ins_at", F.max(F.when(eff_insert, order)).over(per_car))
+    last_insert = pos.groupBy("car_id").agg(F.max(F.when(eff_insert, order)).alias("_ins_at"))
+    pos = pos.join(last_insert, "car_id")
     later = F.col("_ins_at").isNull() | (order > F.col("_ins_at"))
     eff_update = F.col("_effective") & (F.col("op") == "update") & later
 

@@ -117,3 +117,29 @@ def ordered_scan(df: DataFrame, group: str, value: str, tiebreak: list[str],
          + F.when(at_last, F.col("carry_out")).otherwise(F.lit(0))).alias("_ties"),
         "_n", "_total",
     )
+
+
+def last_before(df: DataFrame, group: str, order: list[str], value: str, out: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` strictly before each row, in ``order`` within ``group``.
+
+    Same plan shape as ``ordered_scan``: a range exchange splits a large group
+    into slices, a window finds the last value inside each slice, and a table
+    with one row per (slice, group) carries the last value of earlier slices
+    forward. Rows tied on every ``order`` column and on their content may see
+    each other in either order.
+    """
+    cols = df.columns
+    d = df.withColumn("_g", F.struct(F.col(group).alias("g"))) \
+        .withColumn("_u", F.xxhash64(*[F.col(c) for c in cols]))
+    keys = ["_g", *order, "_u"]
+    d = d.repartitionByRange(partitions, *keys) if partitions else d.repartitionByRange(*keys)
+    d = d.withColumn("_pid", F.spark_partition_id())
+    at = F.struct(*[F.col(c) for c in order], F.col("_u"))
+    s = d.groupBy("_pid", "_g").agg(F.max_by(value, F.when(F.col(value).isNotNull(), at)).alias("_slice_last"))
+    earlier = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    s = s.select("_pid", "_g", F.last("_slice_last", ignorenulls=True).over(earlier).alias("_carried"))
+    local = Window.partitionBy("_pid", "_g").orderBy(*order, "_u").rowsBetween(Window.unboundedPreceding, -1)
+    d = d.select(*cols, "_pid", "_g", F.last(value, ignorenulls=True).over(local).alias("_local"))
+    j = d.join(s, ["_pid", "_g"], "inner")
+    return j.select(*cols, F.coalesce("_local", "_carried").alias(out))

@@ -79,3 +79,19 @@ def test_window_reports_use_no_python_and_no_single_partition(spark):
 def test_scans_read_only_needed_columns(spark, sf01):
     plan = _plan(reports.run_dealer_sales_stats(spark, sf01))
     assert "ReadSchema: struct<id:bigint,dealer_id:bigint,sale_price:decimal(12,2)>" in plan
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["A", "A", "B", None]), st.integers(0, 40),
+                          st.one_of(st.none(), st.sampled_from(["x", "y"]))),
+                min_size=1, max_size=60, unique_by=lambda r: (r[0], r[1])), st.integers(1, 7))
+def test_last_before_matches_brute_force(spark, rows, slices):
+    from forecourt.operators.ordered import last_before
+    df = spark.createDataFrame(rows, "g string, t long, v string")
+    got = sorted((r.g or "", r.t, r.v, r.prev) for r in last_before(df, "g", ["t"], "v", "prev",
+                                                                      partitions=slices).collect())
+    want = []
+    for g, t, v in rows:
+        earlier = sorted((t2, v2) for g2, t2, v2 in rows if g2 == g and t2 < t and v2 is not None)
+        want.append((g or "", t, v, earlier[-1][1] if earlier else None))
+    assert got == sorted(want)
