@@ -6,8 +6,6 @@ written. ``BATCH_TIME`` is the time these jobs stamp unless told otherwise.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,10 +15,9 @@ from ..schema import CAR_SALES, TABLES, TableSpec
 from ..session import new_work_dir
 from ..sources.batches import append_batch, read_batches
 from ..sources.tables import read_table, table_path, write_table
+from .defaults import BATCH_TIME, FIRST_BUYER_ID, FIRST_SALE_ID
+from .feed import _BAD, _SETTABLE, CONFORMED_CTE
 
-BATCH_TIME = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-FIRST_SALE_ID = 8_000_000_000_001
-FIRST_BUYER_ID = 7_000_000_000_001
 BUYER_ORDER = ["created_at", "lastname", "firstname", "phone", "email", "updated_at"]
 
 # Rejected sales keep their columns and the rules they break.
@@ -122,7 +119,6 @@ def run_delete_cascade(spark: SparkSession, root: str) -> DataFrame:
 # --- reference SQL ---------------------------------------------------------------------------
 
 def _update_sql() -> str:
-    from .feed import _BAD, _SETTABLE, CONFORMED_CTE
     cols = ["model", "date_of_production", "category", "color", "bodywork", "price", "transmission", "engine",
             "engine_volume"]
     proposed = ",\n       ".join(

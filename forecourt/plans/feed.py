@@ -9,7 +9,7 @@ from ..operators import feed
 from ..schema import PROFILES
 from ..session import new_work_dir, read_marker, write_marker
 from ..sources.tables import read_table, table_path, write_table
-from .changes import BATCH_TIME
+from .defaults import BATCH_TIME
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:

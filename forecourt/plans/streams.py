@@ -13,7 +13,7 @@ from ..session import new_work_dir
 from ..sources.tables import table_path
 from ..streaming import feed as feed_streams
 from ..streaming import sales as sales_streams
-from .changes import BATCH_TIME
+from .defaults import BATCH_TIME
 
 
 def run_stream_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
