@@ -13,14 +13,14 @@ def run_buyer_households(spark: SparkSession, root: str) -> DataFrame:
 
 
 # The transitive closure of the links, computed recursively (fine for test-sized data).
-BUYER_HOUSEHOLDS_SQL = """
-WITH RECURSIVE b AS (
+HOUSEHOLDS_CTE = """b AS (
   SELECT DISTINCT id,
          CASE WHEN length(trim(email, ' ')) > 0 THEN translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
               'abcdefghijklmnopqrstuvwxyz') END AS mail, phone
   FROM buyers),
 e AS (SELECT DISTINCT a.id AS x, c.id AS y FROM b a JOIN b c ON a.mail = c.mail OR a.phone = c.phone
       UNION SELECT id, id FROM b),
-r(x, y) AS (SELECT x, y FROM e UNION SELECT r.x, e.y FROM r JOIN e ON r.y = e.x)
-SELECT x AS buyer_id, min(y) AS household_id, count(DISTINCT y) AS household_size FROM r GROUP BY x
-"""
+r(x, y) AS (SELECT x, y FROM e UNION SELECT r.x, e.y FROM r JOIN e ON r.y = e.x),
+h AS (SELECT x AS buyer_id, min(y) AS household_id, count(DISTINCT y) AS household_size FROM r GROUP BY x)"""
+
+BUYER_HOUSEHOLDS_SQL = f"WITH RECURSIVE {HOUSEHOLDS_CTE} SELECT * FROM h"

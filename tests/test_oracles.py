@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from forecourt.plans import buyers, changes, checks, feed, inventory, sales, storage, streams
+from forecourt.plans import buyers, changes, checks, feed, inventory, sales, storage, streams, trends
 from oracle import same_rows
 
 JOBS = [
@@ -28,7 +28,9 @@ JOBS = [
     (changes, n) for n in ("update_rows", "delete_restrict", "delete_cascade")
 ] + [
     (storage, n) for n in ("read_table", "write_table", "clustered_lookup")
-] + [(buyers, "buyer_households"), (streams, "stream_dealer_revenue")]
+] + [(buyers, "buyer_households"), (streams, "stream_dealer_revenue")] + [
+    (trends, n) for n in ("model_price_trend", "household_purchases", "service_attach_rate")
+]
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
