@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import key_text
 from ..schema import TABLES, children_of
+from ..session import stage
 
 # Timestamp columns that take the batch time when a batch omits them.
 DEFAULTED_COLUMNS = {
@@ -40,18 +41,18 @@ def assign_ids(batch: DataFrame, order_by: list[str], start: int, id_col: str =
     """Give each row ``start + k``, ``k`` its 0-based place in ascending ``order_by``
     (NULL first, text in code-point order).
 
-    The batch is sorted with a range exchange, the sorted slices are
-    checkpointed so their contents and order are fixed even if an executor is
-    lost, and each slice's offset is the row count of the slices before it (a
-    table with one row per slice, safe to broadcast). No task ever sees more
-    than its own slice.
+    The batch is sorted with a range exchange; each row's slice and place in
+    its slice are recorded and the result is written once to the shared work
+    folder, so they stay fixed even if an executor is lost. Each slice's
+    offset is the row count of the slices before it (a table with one row per
+    slice, safe to broadcast). No task ever sees more than its own slice.
     """
     if id_col in batch.columns:
         raise BatchRejected(f"batch already carries a {id_col} column")
     cols = batch.columns
     ordered = batch.orderBy(*[F.asc_nulls_first(c) for c in order_by])
-    ordered = ordered.withColumn("_slice", F.spark_partition_id()) \
-        .withColumn("_seq", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ordered = stage(ordered.withColumn("_slice", F.spark_partition_id())
+                    .withColumn("_seq", F.monotonically_increasing_id()), "sorted-batch")
     sizes = ordered.groupBy("_slice").agg(F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first"))
     w = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_slice", "_first", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_offset"))

@@ -29,7 +29,7 @@ from ..functions.calendar import local_date
 from ..functions.text import is_blank
 from ..schema import (BODY_TYPES, CATEGORY_TYPES, ENGINE_TYPES, PROFILE_VALUE_COLUMNS, PROFILES,
                       TRANSMISSION_TYPES)
-from ..session import new_work_dir
+from ..session import stage
 from .ordered import last_before
 from .versions import latest_profiles
 
@@ -201,10 +201,7 @@ def merge_feed(profiles: DataFrame, feed: DataFrame, cars: DataFrame, now) -> tu
     # The positioned changes feed several aggregates and the quarantine; they
     # are written once to the shared work folder and read back, which also
     # cuts the lineage.
-    spark = profiles.sparkSession
-    staged = new_work_dir(spark, "feed-positions")
-    _positioned(valid, current, cars).write.mode("errorifexists").parquet(staged)
-    pos = spark.read.parquet(staged)
+    pos = stage(_positioned(valid, current, cars), "feed-positions")
 
     order = F.struct("changed_at", "feed_id")
     eff_insert = F.col("_effective") & (F.col("op") == "insert")

@@ -11,8 +11,8 @@ until no label changes. Both steps are aggregations that combine map-side,
 so a contact shared by a third of all buyers is still spread over many
 tasks; the join of links to key labels is one row per key on the small side
 and is split by adaptive skew handling on the large side. Each round's
-labels are checkpointed to the shared checkpoint folder, which cuts lineage
-and survives executor loss. A buyer with no link is its own household.
+labels are written to the shared checkpoint folder and read back, which cuts
+lineage and survives executor loss. A buyer with no link is its own household.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import email_key
+from ..session import stage
 
 
 class NotConverged(RuntimeError):
@@ -41,15 +42,16 @@ def households(buyers: DataFrame, max_rounds: int = 60) -> DataFrame:
     ``household_id`` is the smallest buyer id of the household. Raises
     ``NotConverged`` rather than returning partial components.
     """
-    links = contact_links(buyers).checkpoint(eager=True)
-    labels = buyers.select(F.col("id").alias("buyer_id")).where(F.col("buyer_id").isNotNull()).distinct() \
-        .withColumn("label", F.col("buyer_id")).checkpoint(eager=True)
+    links = stage(contact_links(buyers), "household-links")
+    labels = stage(buyers.select(F.col("id").alias("buyer_id")).where(F.col("buyer_id").isNotNull()).distinct()
+                   .withColumn("label", F.col("buyer_id")), "household-labels")
     for _ in range(max_rounds):
         key_label = links.join(labels, "buyer_id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = links.join(key_label, "key").groupBy("buyer_id").agg(F.min("key_label").alias("offer"))
         new = labels.join(offered, "buyer_id", "left").select(
             "buyer_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_moved")).checkpoint(eager=True)
+            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_moved"))
+        new = stage(new, "household-labels")
         moved = new.where(F.col("_moved")).limit(1).count()
         labels = new.drop("_moved")
         if not moved:

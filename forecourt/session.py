@@ -126,3 +126,15 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     if not path_exists(spark, path):
         return None
     return "\n".join(r.value for r in spark.read.text(path).collect())
+
+
+def stage(df, label: str):
+    """Write ``df`` once to a new folder under the shared checkpoint root and read it back.
+
+    Cuts lineage like a checkpoint, computes the input a single time, and the
+    copy survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
