@@ -8,10 +8,10 @@ micro-batch id, so a restart repeats nothing.
 
 ``stream_profile_feed`` keeps the profiles table current. A change that
 arrives after a later-dated change of the same car must still take its place
-in change order, so each micro-batch re-derives the touched cars from the
-stored profiles and every valid change logged so far for those cars, using
-the same merge as the batch job. Untouched cars are carried over from the
-previous version.
+in change order, so each micro-batch re-derives the cars of the hash buckets
+it touches from the stored profiles and every valid change logged for those
+buckets, using the same merge as the batch job. Buckets it does not touch
+are neither read nor rewritten.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from pyspark.sql import types as T
 from ..operators import feed as feed_ops
 from ..schema import PROFILE_FEED, PROFILES, TableSpec
 from ..sources.batches import append_batch, read_batches
+from ..sources.bucketed import BUCKETS, bucket_of, is_committed, read_current, read_history, write_version
 from ..sources.tables import read_table, table_path
-from .sales import _batch_name, _run, latest_version, read_stream
+from .sales import _batch_name, _run, read_stream
 
 REJECTS = TableSpec("feed_rejects", T.StructType([
     T.StructField("feed_id", T.LongType()), T.StructField("car_id", T.LongType()),
@@ -59,28 +60,38 @@ def stream_profile_feed(spark: SparkSession, root: str, source: str, work: str,
                         max_files: int | None = None) -> DataFrame:
     """Keep the profiles of snapshot ``root`` current from a feed stream; returns the profiles.
 
-    ``work`` holds the quarantine, the log of valid changes and the profile
-    versions.
+    ``work`` holds the quarantine, the change log and the profiles, the last
+    two in hash buckets of ``car_id``. A micro-batch touches only the buckets
+    of its cars: it appends its valid changes to those buckets of the log and
+    rewrites those buckets of the profiles from the stored profiles and the
+    bucket's whole change history, so a late change takes its place in change
+    order. Other buckets are neither read nor written.
     """
     stored = read_table(spark, table_path(root, "profiles"), PROFILES)
-    cars = read_table(spark, table_path(root, "cars"), "cars")
-    quarantine, log, versions = (f"{work.rstrip('/')}/{n}" for n in ("quarantine", "changes", "profiles"))
-    append_batch(feed_ops.latest_profiles(stored), versions, _batch_name(0), PROFILES)
+    cars = read_table(spark, table_path(root, "cars"), "cars").select("id")
+    quarantine, log, base, versions = (f"{work.rstrip('/')}/{n}"
+                                       for n in ("quarantine", "changes", "base", "profiles"))
+    everything = list(range(BUCKETS))
+    start = _batch_name(0)
+    write_version(feed_ops.latest_profiles(stored), base, start, everything, "car_id", PROFILES)
+    write_version(read_current(spark, base, PROFILES), versions, start, everything, "car_id", PROFILES)
     rows = read_stream(spark, source, PROFILE_FEED, max_files).dropDuplicates(["feed_id"])
 
     def write(df: DataFrame, batch_id: int) -> None:
         name = _batch_name(batch_id + 1)
         c = _classified(df).persist()
         append_batch(c.where(F.col("reason").isNotNull()), quarantine, name, REJECTS)
-        append_batch(c.where(F.col("reason").isNull()), log, name, PROFILE_FEED)
+        # At most BUCKETS distinct values reach the driver.
+        touched = [r[0] for r in c.where(F.col("car_id").isNotNull())
+                   .select(bucket_of("car_id").alias("b")).distinct().collect()]
+        write_version(c.where(F.col("reason").isNull()), log, name, touched, "car_id", PROFILE_FEED)
         c.unpersist()
-        touched = read_batches(spark, log, PROFILE_FEED).join(
-            df.select("car_id").distinct(), "car_id", "left_semi")
-        cars_touched = touched.select("car_id").distinct()
-        previous = latest_version(spark, versions, PROFILES)
-        merged, _ = feed_ops.merge_feed(stored.join(cars_touched, "car_id", "left_semi"), touched, cars, now)
-        carried = previous.join(cars_touched, "car_id", "left_anti")
-        append_batch(carried.unionByName(merged), versions, name, PROFILES)
+        if not touched or is_committed(spark, versions, name):
+            return
+        history = read_history(spark, log, PROFILE_FEED, touched)
+        current = read_current(spark, base, PROFILES, touched)
+        merged, _ = feed_ops.merge_feed(current, history, cars, now)
+        write_version(merged, versions, name, touched, "car_id", PROFILES)
 
     _run(rows.writeStream.foreachBatch(write), checkpoint)
-    return latest_version(spark, versions, PROFILES)
+    return read_current(spark, versions, PROFILES)
