@@ -106,11 +106,19 @@ SALE_ORDER = ["sold_at", "car_id", "client_id", "dealer_id", "sale_price"]
 
 
 def insert_sales(batch: DataFrame, sales: DataFrame, cars: DataFrame, buyers: DataFrame, dealers: DataFrame,
-                 start: int) -> tuple[DataFrame, DataFrame]:
-    """Quarantine mode: ``(accepted rows with new ids, rejected rows with their rules)``."""
+                 start: int, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """``(accepted rows with new ids, rejected rows with their rules)``.
+
+    ``on_error="quarantine"`` keeps the clean rows; ``"fail"`` rejects the
+    whole batch, as one failed statement would, when any row breaks a rule.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     checked = validate_sales(batch, sales, cars, buyers, dealers)
     accepted = checked.where(F.size("rules") == 0).drop("rules")
     rejected = checked.where(F.size("rules") > 0)
+    if on_error == "fail" and rejected.limit(1).count():
+        raise BatchRejected("the sales batch has rows that break a rule")
     with_ids = assign_ids(accepted, SALE_ORDER, start)
     return with_ids.select("id", "car_id", "client_id", "dealer_id", "sale_price", "sold_at"), rejected
 

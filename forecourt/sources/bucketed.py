@@ -94,3 +94,14 @@ def read_history(spark: SparkSession, table: str, spec: TableSpec, buckets: list
     if not paths:
         return spark.createDataFrame([], spec.schema)
     return spark.read.schema(spec.schema).parquet(*paths).select(*spec.columns)
+
+
+def read_version(spark: SparkSession, table: str, version: str, spec: TableSpec, buckets: list[int]) -> DataFrame:
+    """The rows that one committed version wrote to ``buckets``."""
+    wanted = set(buckets)
+    paths = [f"{table.rstrip('/')}/v={v}/attempt={attempt}/_bucket={b}"
+             for v, attempt, written in _commits(spark, table) if v == version for b in written if b in wanted]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], spec.schema)
+    return spark.read.schema(spec.schema).parquet(*paths).select(*spec.columns)

@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from ..operators import feed as feed_ops
 from ..schema import PROFILE_FEED, PROFILES, TableSpec
 from ..sources.batches import append_batch, read_batches
-from ..sources.bucketed import BUCKETS, bucket_of, is_committed, read_current, read_history, write_version
+from ..sources.bucketed import (BUCKETS, bucket_of, is_committed, read_current, read_history, read_version,
+                                write_version)
 from ..sources.tables import read_table, table_path
 from .sales import _batch_name, _run, read_stream
 
@@ -69,12 +70,10 @@ def stream_profile_feed(spark: SparkSession, root: str, source: str, work: str,
     """
     stored = read_table(spark, table_path(root, "profiles"), PROFILES)
     cars = read_table(spark, table_path(root, "cars"), "cars").select("id")
-    quarantine, log, base, versions = (f"{work.rstrip('/')}/{n}"
-                                       for n in ("quarantine", "changes", "base", "profiles"))
-    everything = list(range(BUCKETS))
+    quarantine, log, versions = (f"{work.rstrip('/')}/{n}" for n in ("quarantine", "changes", "profiles"))
+    # Version 0 holds the current stored profiles; every rebuild starts from it.
     start = _batch_name(0)
-    write_version(feed_ops.latest_profiles(stored), base, start, everything, "car_id", PROFILES)
-    write_version(read_current(spark, base, PROFILES), versions, start, everything, "car_id", PROFILES)
+    write_version(feed_ops.latest_profiles(stored), versions, start, list(range(BUCKETS)), "car_id", PROFILES)
     rows = read_stream(spark, source, PROFILE_FEED, max_files).dropDuplicates(["feed_id"])
 
     def write(df: DataFrame, batch_id: int) -> None:
@@ -89,8 +88,8 @@ def stream_profile_feed(spark: SparkSession, root: str, source: str, work: str,
         if not touched or is_committed(spark, versions, name):
             return
         history = read_history(spark, log, PROFILE_FEED, touched)
-        current = read_current(spark, base, PROFILES, touched)
-        merged, _ = feed_ops.merge_feed(current, history, cars, now)
+        initial = read_version(spark, versions, start, PROFILES, touched)
+        merged, _ = feed_ops.merge_feed(initial, history, cars, now)
         write_version(merged, versions, name, touched, "car_id", PROFILES)
 
     _run(rows.writeStream.foreachBatch(write), checkpoint)

@@ -68,6 +68,18 @@ def test_sales_validation_rules(spark):
                      (8, ("uq_sales_car",)), (8, ("uq_sales_car",))]
 
 
+def test_fail_mode_rejects_the_whole_batch(spark):
+    t = snapshot(spark)
+    batch = spark.createDataFrame([(9, 1, 5, D("10.00"), NOW), (4, 1, 5, D("-1.00"), NOW)],
+                                  "car_id long, client_id long, dealer_id long, sale_price decimal(12,2), "
+                                  "sold_at timestamp")
+    with pytest.raises(changes.BatchRejected):
+        changes.insert_sales(batch, t["car_sales"], t["cars"], t["buyers"], t["dealers"], 1, on_error="fail")
+    ok, _ = changes.insert_sales(batch.where("sale_price > 0"), t["car_sales"], t["cars"], t["buyers"],
+                                 t["dealers"], 1, on_error="fail")
+    assert ok.count() == 1
+
+
 def test_delete_restrict_and_cascade(spark):
     t = snapshot(spark)
     t["photo_albums"] = _df(spark, "photo_albums", [(70, "a", 9), (71, "b", 1)])
