@@ -55,21 +55,29 @@ def rule_breaks(df: DataFrame, s: TableSpec, parents: dict[str, DataFrame]) -> D
     return out.select(*df.columns, F.array_compact(F.array(*hits)).alias("rules"))
 
 
-def load_snapshot(spark: SparkSession, raw_root: str, clean_root: str, quarantine_root: str) -> DataFrame:
-    """Write the clean snapshot and the quarantine; return row counts per table."""
+def load_snapshot(spark: SparkSession, raw_root: str, clean_root: str, checked_root: str) -> DataFrame:
+    """Write the clean snapshot and the checked rows; return row counts per table.
+
+    Each table's rules are evaluated once: the checked rows are written to
+    ``<checked_root>/<table>.parquet`` partitioned by ``quarantined``, so the
+    quarantine (with the rules each row breaks) is its ``quarantined=true``
+    part, and the clean table is copied from the other part.
+    """
     kept: dict[str, DataFrame] = {}
     counts = []
     for s in MODEL_TABLES:
         raw = read_table(spark, table_path(raw_root, s.name), s)
         unique_rows = latest_profiles(raw) if s.name == "profiles" else raw.dropDuplicates()
-        checked = rule_breaks(unique_rows, s, kept)
-        checked.where(F.size("rules") > 0).write.mode("errorifexists").parquet(
-            table_path(quarantine_root, s.name))
-        write_table(checked.where(F.size("rules") == 0), table_path(clean_root, s.name), s)
+        checked = rule_breaks(unique_rows, s, kept).withColumn("quarantined", F.size("rules") > 0)
+        checked_path = table_path(checked_root, s.name)
+        checked.write.mode("errorifexists").partitionBy("quarantined").parquet(checked_path)
+        # Partition values come back as text; compare them as booleans.
+        stored = spark.read.parquet(checked_path).withColumn("quarantined", F.col("quarantined").cast("boolean"))
+        write_table(stored.where(~F.col("quarantined")), table_path(clean_root, s.name), s)
         kept[s.name] = read_table(spark, table_path(clean_root, s.name), s)
-        quarantined = spark.read.parquet(table_path(quarantine_root, s.name))
-        tagged = (raw.select(F.lit("r").alias("_t")).unionByName(quarantined.select(F.lit("q").alias("_t")))
-                  .unionByName(kept[s.name].select(F.lit("w").alias("_t"))))
+        tagged = (raw.select(F.lit("r").alias("_t"))
+                  .unionByName(stored.select(F.when(F.col("quarantined"), F.lit("q")).otherwise(F.lit("w"))
+                                             .alias("_t"))))
         row = tagged.agg(*[F.count(F.when(F.col("_t") == t, 1)).alias(n) for t, n in
                            (("r", "rows_read"), ("q", "rows_quarantined"), ("w", "rows_written"))])
         counts.append(row.select(F.lit(s.name).alias("table_name"), "rows_read",
@@ -83,7 +91,7 @@ def load_snapshot(spark: SparkSession, raw_root: str, clean_root: str, quarantin
 
 def run_load_snapshot(spark: SparkSession, root: str) -> DataFrame:
     w = new_work_dir(spark, "snapshot")
-    return load_snapshot(spark, root, f"{w}/clean", f"{w}/quarantine")
+    return load_snapshot(spark, root, f"{w}/clean", f"{w}/checked")
 
 
 # Reports whose output has one row per car are written in report order.
@@ -119,5 +127,5 @@ def publish_reports(spark: SparkSession, clean_root: str, out_root: str) -> Data
 
 def run_publish_reports(spark: SparkSession, root: str) -> DataFrame:
     w = new_work_dir(spark, "published")
-    load_snapshot(spark, root, f"{w}/clean", f"{w}/quarantine").collect()
+    load_snapshot(spark, root, f"{w}/clean", f"{w}/checked").collect()
     return publish_reports(spark, f"{w}/clean", f"{w}/reports")
