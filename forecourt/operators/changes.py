@@ -175,3 +175,111 @@ def cascade_delete_cars(t: Mapping[str, DataFrame], keys: DataFrame) -> dict[str
         am = am.join(gone_albums, "album_id", "left_anti").join(gone_files, "media_id", "left_anti")
         out["album_media"] = am
     return out
+
+
+# --- any table ---------------------------------------------------------------------------
+
+IDENTITY_TABLES = frozenset({"cars", "dealers", "photo_albums", "media", "services", "buyers", "car_sales"})
+
+
+def _violations(rows: DataFrame, table: str, t: Mapping[str, DataFrame]) -> DataFrame:
+    """``rows`` with ``rules``: row rules, key clashes with stored rows or within ``rows``, missing parents."""
+    from .quality import BOUNDED_TABLES, ROW_RULE_KINDS, row_rules
+
+    s = TABLES[table]
+    hits = [F.when(pred, F.lit(rule)) for rule, pred in row_rules(s, ROW_RULE_KINDS)]
+    out = rows
+    stored = t.get(table)
+    checks = [(s.pk_rule, list(s.key))] + [(r, list(c)) for r, c in s.unique.items()]
+    for i, (rule, cols) in enumerate(checks):
+        present = rows
+        for c in cols:
+            present = present.where(F.col(c).isNotNull())
+        repeated = present.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*cols)
+        taken = repeated if stored is None else repeated.unionByName(stored.select(*cols)).distinct()
+        out = out.join(taken.withColumn(f"_k{i}", F.lit(True)), cols, "left")
+        hits.append(F.when(F.col(f"_k{i}"), F.lit(rule)))
+    for j, ref in enumerate(s.references):
+        if ref.parent not in t:
+            continue
+        parent = t[ref.parent].select(*[F.col(p).alias(c) for c, p in zip(ref.columns, ref.parent_columns)]).distinct()
+        if ref.parent in BOUNDED_TABLES:
+            parent = F.broadcast(parent)
+        out = out.join(parent.withColumn(f"_p{j}", F.lit(True)), list(ref.columns), "left")
+        present = None
+        for c in ref.columns:
+            e = F.col(c).isNotNull()
+            present = e if present is None else present & e
+        hits.append(F.when(present & F.col(f"_p{j}").isNull(), F.lit(ref.rule)))
+    return out.select(*rows.columns, F.array_compact(F.array(*hits)).alias("rules"))
+
+
+def insert_rows(t: Mapping[str, DataFrame], table: str, batch: DataFrame, now, start_id: int | None = None,
+                on_error: str = "fail") -> tuple[dict[str, DataFrame], DataFrame]:
+    """Insert a batch into ``table`` of snapshot ``t``: ``(new snapshot, rejected rows with rules)``.
+
+    Tables with an identity key get ids from ``start_id`` upward (the batch
+    must not carry them; the caller keeps the high-water mark), omitted audit
+    timestamps take ``now``, and every row is checked against the table's
+    rules, the stored keys and the parent tables. ``on_error="fail"`` rejects
+    the whole batch on any broken rule; ``"quarantine"`` keeps the clean rows.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    s = TABLES[table]
+    rows = batch
+    if table in IDENTITY_TABLES:
+        if start_id is None:
+            raise ValueError(f"{table} assigns ids: give start_id above the high-water mark")
+        rows = assign_ids(rows, [c for c in rows.columns], start_id, s.key[0])
+    rows = apply_defaults(rows, table, now)
+    checked = _violations(rows, table, t)
+    rejected = checked.where(F.size("rules") > 0)
+    if on_error == "fail" and rejected.limit(1).count():
+        raise BatchRejected(f"the {table} batch has rows that break a rule")
+    accepted = checked.where(F.size("rules") == 0).select(*s.columns)
+    out = dict(t)
+    out[table] = t[table].unionByName(accepted) if table in t else accepted
+    return out, rejected
+
+
+def update_rows(t: Mapping[str, DataFrame], table: str, changes: DataFrame, now) -> dict[str, DataFrame]:
+    """Apply ``changes`` (the key columns plus the columns to set) to ``table`` by key.
+
+    A column present in ``changes`` is set on every matched row, NULL
+    included; a column it lacks stays. Keys that match nothing are skipped.
+    A key given twice, or a result that breaks a row rule, a unique key or a
+    reference, fails the whole update. Tables with an ``updated_at`` column
+    get ``updated_at = now`` on every matched row, even when nothing changed,
+    unless the change sets it.
+    """
+    s = TABLES[table]
+    key = list(s.key)
+    missing = [k for k in key if k not in changes.columns]
+    if missing:
+        raise BatchRejected(f"changes lack key columns {missing}")
+    if changes.groupBy(*key).count().where(F.col("count") > 1).limit(1).count():
+        raise BatchRejected("a key occurs more than once in the changes")
+    setting = [c for c in changes.columns if c not in key]
+    stamp = "updated_at" in s.columns and "updated_at" not in setting
+    incoming = changes.select(*key, *[F.col(c).alias(f"_new_{c}") for c in setting]).withColumn("_hit", F.lit(True))
+    j = t[table].join(incoming, key, "left")
+    cols = []
+    for f in s.schema.fields:
+        c = f.name
+        if c in setting:
+            cols.append(F.when(F.col("_hit"), F.col(f"_new_{c}").cast(f.dataType)).otherwise(F.col(c)).alias(c))
+        elif c == "updated_at" and stamp:
+            cols.append(F.when(F.col("_hit"), F.lit(now).cast("timestamp")).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    updated = j.select(*cols, F.coalesce("_hit", F.lit(False)).alias("_hit"))
+    result = updated.drop("_hit")
+    others = {n: df for n, df in t.items() if n != table}
+    checked = _violations(updated.where(F.col("_hit")).drop("_hit"), table,
+                          {**others, table: updated.where(~F.col("_hit")).drop("_hit")})
+    if checked.where(F.size("rules") > 0).limit(1).count():
+        raise BatchRejected(f"an update would break a rule of {table}")
+    out = dict(t)
+    out[table] = result
+    return out

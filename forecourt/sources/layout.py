@@ -55,3 +55,32 @@ def read_sales_range(spark: SparkSession, path: str, start: dt.datetime, end: dt
     if dealer_ids is not None:
         df = df.where(F.col("dealer_id").isin(*dealer_ids))
     return df.select(*CAR_SALES.columns)
+
+
+def write_buyers_for_lookup(buyers: DataFrame, path: str) -> None:
+    """Write buyers with Parquet bloom filters on ``email`` and ``phone`` to a new folder.
+
+    Rows are sorted by e-mail within each file, so min/max statistics skip
+    row groups too. An equality lookup then reads only the row groups whose
+    bloom filter may hold the value.
+    """
+    from ..schema import BUYERS
+    if path_exists(buyers.sparkSession, path):
+        raise FileExistsError(f"refusing to write over existing path {path}")
+    (buyers.select(*[F.col(f.name).cast(f.dataType) for f in BUYERS.schema.fields])
+     .sortWithinPartitions("email", "phone")
+     .write.mode("errorifexists")
+     .option("parquet.bloom.filter.enabled#email", "true")
+     .option("parquet.bloom.filter.enabled#phone", "true")
+     .parquet(path))
+
+
+def find_buyers(spark: SparkSession, path: str, email: str | None = None, phone: str | None = None) -> DataFrame:
+    """Buyers with exactly this e-mail and/or phone, from a folder written for lookups."""
+    from ..schema import BUYERS
+    df = spark.read.schema(BUYERS.schema).parquet(path)
+    if email is not None:
+        df = df.where(F.col("email") == email)
+    if phone is not None:
+        df = df.where(F.col("phone") == phone)
+    return df

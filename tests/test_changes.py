@@ -116,3 +116,38 @@ def test_update_rows_stamps_and_rejects(spark):
     assert out[2].updated_at.astimezone(UTC) == NOW
     assert out[3].model == "A2" and out[3].color == "red"
     assert len(out) == 8
+
+
+def test_generic_insert_assigns_ids_defaults_and_checks(spark):
+    t = snapshot(spark)
+    batch = spark.createDataFrame([("Dealer 6", "6 Main Street", "+15550000006", "d6@example.com"),
+                                   ("Dealer 1", "dup name", "+15550000007", "d7@example.com"),
+                                   ("Dealer 8", "8 Main Street", "5550000008", "d8@example.com")],
+                                  "dealer_name string, dealer_showroom_address string, dealer_phone string, "
+                                  "dealer_email string")
+    with pytest.raises(changes.BatchRejected):
+        changes.insert_rows(t, "dealers", batch, NOW, start_id=100)
+    t2, rejected = changes.insert_rows(t, "dealers", batch, NOW, start_id=100, on_error="quarantine")
+    assert sorted((r.dealer_name, tuple(r.rules)) for r in rejected.collect()) == [
+        ("Dealer 1", ("unique_dealer_name",)), ("Dealer 8", ("chk_dealers_phone",))]
+    added = t2["dealers"].where("dealer_id >= 100").collect()
+    assert [(r.dealer_id, r.dealer_name) for r in added] == [(101, "Dealer 6")]
+    links = spark.createDataFrame([(9, 101), (9, 1), (77, 1)], "car_id long, dealer_id long")
+    _, rej = changes.insert_rows(t2, "listings", links, NOW, on_error="quarantine")
+    assert sorted((r.car_id, r.dealer_id, tuple(r.rules)) for r in rej.collect()) == [
+        (9, 1, ("pk_listings",)), (77, 1, ("fk_cars_dealers_car",))]
+
+
+def test_generic_update_sets_nulls_and_stamps(spark):
+    t = snapshot(spark)
+    chg = spark.createDataFrame([(1, None, D("150.00")), (2, "B", D("100.00")), (99, "X", D("1.00"))],
+                                "car_id long, model string, price decimal(12,2)")
+    out = {r.car_id: r for r in changes.update_rows(t, "profiles", chg, NOW)["profiles"].collect()}
+    assert out[1].model is None and out[1].price == D("150.00")
+    assert out[2].updated_at.astimezone(UTC) == NOW and out[3].updated_at.astimezone(UTC) == STAMP
+    with pytest.raises(changes.BatchRejected):
+        changes.update_rows(t, "profiles", spark.createDataFrame([(1, D("-1.00"))], "car_id long, price decimal(12,2)"),
+                            NOW)
+    with pytest.raises(changes.BatchRejected):
+        changes.update_rows(t, "dealers", spark.createDataFrame([(2, "Dealer 1")], "dealer_id long, dealer_name string"),
+                            NOW)

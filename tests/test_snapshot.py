@@ -54,3 +54,23 @@ def test_write_table_keeps_order_types_and_rows(spark, sf01, scratch):
     stored = read_table(spark, table_path(sf01, "car_sales"), "car_sales")
     assert back.schema == stored.schema
     assert sorted(rows_of_spark(back)) == sorted(rows_of_spark(stored))
+
+
+def test_buyer_lookup_with_bloom_filters(spark, sf01, scratch):
+    import glob
+
+    from forecourt.sources.layout import find_buyers, write_buyers_for_lookup
+    buyers = read_table(spark, table_path(sf01, "buyers"), "buyers")
+    path = f"{scratch}/buyers"
+    write_buyers_for_lookup(buyers, path)
+    some = buyers.where(F.col("email").isNotNull()).first()
+    got = find_buyers(spark, path, email=some.email)
+    want = buyers.where(F.col("email") == some.email)
+    assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(want))
+    assert "PushedFilters: [IsNotNull(email), EqualTo(email," in got._jdf.queryExecution().executedPlan().toString()
+    # The bloom filters are stored in the files: the same rows take far more space than without them.
+    buyers.write.parquet(f"{scratch}/plain")
+
+    def size(folder):
+        return sum(os.path.getsize(f) for f in glob.glob(f"{folder}/*.parquet"))
+    assert size(path) > 4 * size(f"{scratch}/plain")
