@@ -139,6 +139,8 @@ def delete_blockers(t: Mapping[str, DataFrame], table: str, keys: DataFrame) ->
         blocked = keys.select(*ref.parent_columns).distinct().join(used, list(ref.parent_columns), "left_semi")
         parts.append(blocked.select(F.lit(table).alias("table_name"), F.lit(ref.rule).alias("rule"),
                                     key_text(*s.key).alias("row_key")))
+    if not parts:
+        return keys.sparkSession.createDataFrame([], "table_name string, rule string, row_key string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -283,3 +285,34 @@ def update_rows(t: Mapping[str, DataFrame], table: str, changes: DataFrame, now)
     out = dict(t)
     out[table] = result
     return out
+
+
+def delete_rows(t: Mapping[str, DataFrame], table: str, keys: DataFrame) -> dict[str, DataFrame]:
+    """Delete the rows of ``table`` whose key is in ``keys``, following every cascading reference.
+
+    Restricting references are checked first; if any requested key is still
+    referenced through one, nothing is deleted. Then, level by level, each
+    child row that references a removed row along a cascading edge is removed
+    too, and becomes a removed parent for its own children.
+    """
+    s = TABLES[table]
+    if delete_blockers(t, table, keys).limit(1).count():
+        raise BatchRejected(f"a requested {table} row is still referenced by a restricting reference")
+    out = dict(t)
+    removed = {table: keys.select(*s.key).distinct()}
+    out[table] = t[table].join(removed[table], list(s.key), "left_anti")
+    frontier = [table]
+    while frontier:
+        parent = frontier.pop(0)
+        for child, ref in children_of(parent):
+            if ref.on_delete != "cascade" or child.name not in out:
+                continue
+            gone_parent = t[parent].join(removed[parent], list(TABLES[parent].key), "left_semi") \
+                .select(*[F.col(p).alias(c) for c, p in zip(ref.columns, ref.parent_columns)]).distinct()
+            gone = out[child.name].join(gone_parent, list(ref.columns), "left_semi")
+            out[child.name] = out[child.name].join(gone_parent, list(ref.columns), "left_anti")
+            keys_gone = gone.select(*child.key).distinct()
+            removed[child.name] = keys_gone if child.name not in removed else \
+                removed[child.name].unionByName(keys_gone).distinct()
+            frontier.append(child.name)
+    return out

@@ -151,3 +151,24 @@ def test_generic_update_sets_nulls_and_stamps(spark):
     with pytest.raises(changes.BatchRejected):
         changes.update_rows(t, "dealers", spark.createDataFrame([(2, "Dealer 1")], "dealer_id long, dealer_name string"),
                             NOW)
+
+
+def test_delete_rows_follows_cascades_and_respects_restricts(spark):
+    t = snapshot(spark)
+    t["photo_albums"] = _df(spark, "photo_albums", [(70, "a", 9), (71, "b", 1)])
+    t["media"] = _df(spark, "media", [(80, 1, 9, "k", None, STAMP, STAMP), (81, 1, 1, "k", None, STAMP, STAMP)])
+    t["album_media"] = _df(spark, "album_media", [(70, 9, 80), (71, 1, 81)])
+    # Dealer 5 has no sales: its deletion goes through; dealer 1 sold cars, so it is blocked.
+    after = changes.delete_rows(t, "dealers", spark.createDataFrame([(5,)], "dealer_id long"))
+    assert after["dealers"].count() == 4 and after["listings"].count() == 5
+    with pytest.raises(changes.BatchRejected):
+        changes.delete_rows(t, "dealers", spark.createDataFrame([(1,)], "dealer_id long"))
+    # Service 1 cascades to its car links only.
+    after = changes.delete_rows(t, "services", spark.createDataFrame([(1,)], "id long"))
+    assert [(r.car_id, r.service_id) for r in after["car_services"].collect()] == [(1, 2)]
+    # Car 9 (no profile, no sale) cascades to listings, albums, files and album entries.
+    after = changes.delete_rows(t, "cars", spark.createDataFrame([(9,)], "id long"))
+    assert after["listings"].count() == 4
+    assert [r.id for r in after["photo_albums"].collect()] == [71]
+    assert [r.id for r in after["media"].collect()] == [81]
+    assert [(r.album_id, r.media_id) for r in after["album_media"].collect()] == [(71, 81)]
