@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,25 +35,33 @@ def run_feed_lateness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_profile_feed(spark: SparkSession, root: str, out_dir: str, now=BATCH_TIME) -> DataFrame:
-    """Merge the feed into the current profiles and write the result to ``out_dir``.
-
-    Writes ``profiles.parquet`` (the merged table), ``rejects.parquet``
-    (feed rows that are invalid or can not apply, with a reason) and a
-    ``_position`` marker with the greatest ``feed_id`` applied. A rerun with
-    the same ``out_dir`` finds the marker, ignores feed rows at or below it
-    and so applies nothing twice.
+    """Merge the feed into the current profiles and write the result under ``out_dir``.
+
+    Each run writes ``attempt=<id>/profiles.parquet`` (the merged table) and
+    ``attempt=<id>/rejects.parquet`` (feed rows that are invalid or can not
+    apply, with a reason), then records the attempt and the greatest
+    ``feed_id`` applied in ``out_dir/_position``. A rerun that finds the feed
+    no further than that position returns the recorded result and applies
+    nothing again; a run that was stopped before recording leaves an attempt
+    nobody reads. When the feed has grown, the merge is redone from the stored
+    profiles so that late changes still take their place in change order.
     """
     profiles = _read(spark, root, "profiles")
     stream = _read(spark, root, "profile_feed")
-    done = read_marker(spark, f"{out_dir.rstrip('/')}/_position")
-    if done is not None:
-        return read_table(spark, table_path(out_dir, "profiles"), PROFILES)
-    merged, rejects = feed.merge_feed(profiles, stream, _read(spark, root, "cars"), now)
-    write_table(merged, table_path(out_dir, "profiles"), PROFILES)
-    rejects.write.mode("errorifexists").parquet(table_path(out_dir, "rejects"))
+    marker = f"{out_dir.rstrip('/')}/_position"
     position = stream.agg(F.max("feed_id")).first()[0]
-    write_marker(spark, f"{out_dir.rstrip('/')}/_position", str(position))
-    return read_table(spark, table_path(out_dir, "profiles"), PROFILES)
+    done = read_marker(spark, marker)
+    if done:
+        attempt, applied = done.split("\n")[:2]
+        if applied != "None" and position is not None and position <= int(applied):
+            return read_table(spark, table_path(f"{out_dir.rstrip('/')}/attempt={attempt}", "profiles"), PROFILES)
+    attempt = uuid.uuid4().hex
+    base = f"{out_dir.rstrip('/')}/attempt={attempt}"
+    merged, rejects = feed.merge_feed(profiles, stream, _read(spark, root, "cars"), now)
+    write_table(merged, table_path(base, "profiles"), PROFILES)
+    rejects.write.mode("errorifexists").parquet(table_path(base, "rejects"))
+    write_marker(spark, marker, f"{attempt}\n{position}")
+    return read_table(spark, table_path(base, "profiles"), PROFILES)
 
 
 def run_apply_profile_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -59,3 +59,12 @@ def test_volume_and_date_rules(spark):
     got = df.select(feed.parse_int(F.col("v")).alias("v"), feed.parse_date(F.col("d")).alias("d")).collect()
     assert [r.v for r in got] == [1498, 0, None, None]
     assert [r.d for r in got] == [dt.date(2019, 2, 28), None, None, dt.date(2020, 2, 29)]
+
+
+def test_apply_profile_feed_rerun_applies_nothing_twice(spark, sf01, scratch):
+    from forecourt.plans.feed import apply_profile_feed
+    first = apply_profile_feed(spark, sf01, f"{scratch}/merge", NOW)
+    again = apply_profile_feed(spark, sf01, f"{scratch}/merge", NOW)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    attempts = [d for d in os.listdir(f"{scratch}/merge") if d.startswith("attempt=")]
+    assert len(attempts) == 1

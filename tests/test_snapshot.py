@@ -74,3 +74,18 @@ def test_buyer_lookup_with_bloom_filters(spark, sf01, scratch):
     def size(folder):
         return sum(os.path.getsize(f) for f in glob.glob(f"{folder}/*.parquet"))
     assert size(path) > 4 * size(f"{scratch}/plain")
+
+
+def test_read_table_refuses_missing_or_mistyped_columns(spark, scratch):
+    import pytest
+
+    from forecourt.sources.tables import SchemaMismatch
+    spark.createDataFrame([(1, "V", 5)], "id long, vin string, pts int").write.parquet(f"{scratch}/typed")
+    spark.createDataFrame([(1, "V")], "id long, vin string").write.parquet(f"{scratch}/short")
+    with pytest.raises(SchemaMismatch, match="pts is int"):
+        read_table(spark, f"{scratch}/typed", "cars")
+    with pytest.raises(SchemaMismatch, match="missing column pts"):
+        read_table(spark, f"{scratch}/short", "cars")
+    spark.createDataFrame([(1, "V", "P", "extra")], "id long, vin string, pts string, more string") \
+        .write.parquet(f"{scratch}/wide")
+    assert read_table(spark, f"{scratch}/wide", "cars").columns == ["id", "vin", "pts"]
