@@ -24,9 +24,18 @@ def latest_by(df: DataFrame, key: list[str], version: str) -> DataFrame:
         .select(*df.columns)
 
 
-def latest_profiles(profiles: DataFrame) -> DataFrame:
-    """Each car's newest stored profile, unchanged; no validity rule is applied."""
-    return latest_by(profiles, ["car_id"], "updated_at").select(*PROFILES.columns)
+def latest_profiles(profiles: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each car's newest stored profile, unchanged; no validity rule is applied.
+
+    With ``columns``, only ``car_id`` and those columns are returned, and only
+    they (with ``updated_at``) travel through the shuffle: versions are
+    chosen by ``updated_at`` alone, and rows that tie on it are copies.
+    """
+    if columns is None:
+        return latest_by(profiles, ["car_id"], "updated_at").select(*PROFILES.columns)
+    keep = [c for c in columns if c not in ("car_id", "updated_at")]
+    narrow = profiles.select("car_id", "updated_at", *keep)
+    return latest_by(narrow, ["car_id"], "updated_at").select("car_id", *[c for c in columns if c != "car_id"])
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ FROM l GROUP BY dealer_id
 def dealer_stock_value(listings: DataFrame, car_sales: DataFrame, profiles: DataFrame) -> DataFrame:
     """Unsold, profiled listed cars per dealer and the exact sum of their current list prices."""
     j = _unsold_listed(listings, car_sales).where(F.col("_sold").isNull())
-    cur = latest_profiles(profiles).select("car_id", "price")
+    cur = latest_profiles(profiles, ["price"])
     g = j.join(cur, "car_id").groupBy("dealer_id").agg(
         F.count(F.lit(1)).alias("cars"), F.sum("price").cast("decimal(22,2)").alias("stock_value"))
     return g
@@ -91,7 +91,7 @@ FROM l JOIN latest p ON p.car_id = l.car_id GROUP BY l.dealer_id
 
 def dealer_model_mix(listings: DataFrame, profiles: DataFrame) -> DataFrame:
     """Distinct listed cars per dealer and current model."""
-    cur = latest_profiles(profiles).select("car_id", "model")
+    cur = latest_profiles(profiles, ["model"])
     pairs = listings.select("dealer_id", "car_id").distinct().join(cur, "car_id")
     return pairs.groupBy("dealer_id", "model").agg(F.count(F.lit(1)).alias("cars"))
 
@@ -105,7 +105,7 @@ FROM listings l JOIN latest p ON p.car_id = l.car_id GROUP BY 1, 2
 
 def service_by_model(car_services: DataFrame, profiles: DataFrame, services: DataFrame) -> DataFrame:
     """Distinct linked cars per service and current model; names of unknown services are NULL."""
-    cur = latest_profiles(profiles).select("car_id", "model")
+    cur = latest_profiles(profiles, ["model"])
     pairs = car_services.select("service_id", "car_id").distinct().join(cur, "car_id")
     g = pairs.groupBy("service_id", "model").agg(F.count(F.lit(1)).alias("cars"))
     names = F.broadcast(services.select(F.col("id").alias("service_id"), "service_name"))
@@ -152,7 +152,7 @@ def car_catalog(cars: DataFrame, profiles: DataFrame, listings: DataFrame, car_s
     follow are all on ``car_id`` and share one partitioning.
     """
     base = _distinct_cars(cars)
-    cur = latest_profiles(profiles).select("car_id", "model", "price")
+    cur = latest_profiles(profiles, ["model", "price"])
     dealers = listings.groupBy("car_id").agg(F.array_sort(F.collect_set("dealer_id")).alias("dealer_ids"))
     services = car_services.groupBy("car_id").agg(F.array_sort(F.collect_set("service_id")).alias("service_ids"))
     files = media.groupBy("car_id").agg(F.count(F.lit(1)).alias("media_files"))
@@ -201,7 +201,7 @@ FROM media GROUP BY media_type_id
 # --- current profiles -----------------------------------------------------------------
 
 def price_histogram(profiles: DataFrame, band: int = 5000) -> DataFrame:
-    cur = latest_profiles(profiles).where(F.col("price").isNotNull())
+    cur = latest_profiles(profiles, ["model", "price"]).where(F.col("price").isNotNull())
     start = (F.floor(F.col("price") / F.lit(band)) * F.lit(band)).cast("decimal(12,2)")
     return cur.groupBy("model", start.alias("band_start")).agg(F.count(F.lit(1)).alias("cars"))
 
@@ -214,7 +214,7 @@ FROM latest WHERE price IS NOT NULL GROUP BY 1, 2
 
 
 def engine_mix_by_year(profiles: DataFrame) -> DataFrame:
-    cur = latest_profiles(profiles)
+    cur = latest_profiles(profiles, ["date_of_production", "engine"])
     return cur.groupBy(F.year("date_of_production").alias("year"), "engine").agg(
         F.count(F.lit(1)).alias("cars"))
 
@@ -232,7 +232,7 @@ def model_price_quantiles(profiles: DataFrame) -> DataFrame:
     Positions come from ``ordered_scan``, so a dominant model is split
     across tasks; only the four chosen rows per model are aggregated.
     """
-    cur = latest_profiles(profiles).where(F.col("price").isNotNull()).select("car_id", "model", "price")
+    cur = latest_profiles(profiles, ["model", "price"]).where(F.col("price").isNotNull())
     s = ordered_scan(cur, "model", "price", ["car_id"])
     n = F.col("_n")
     pos = F.col("_pos")
@@ -268,7 +268,7 @@ def approx_model_price_quantiles(profiles: DataFrame, accuracy: int = 10_000) ->
     ``percentile_approx`` keeps a bounded summary per model and merges it
     map-side; with ``accuracy`` 10,000 the rank error is at most n / 10,000.
     """
-    cur = latest_profiles(profiles).where(F.col("price").isNotNull())
+    cur = latest_profiles(profiles, ["model", "price"]).where(F.col("price").isNotNull())
     q = F.percentile_approx("price", [0.5, 0.9], accuracy)
     g = cur.groupBy("model").agg(F.count(F.lit(1)).alias("cars"), q.alias("_q"))
     return g.select("model", "cars", F.col("_q")[0].cast("decimal(12,2)").alias("p50"),
@@ -282,7 +282,7 @@ def approx_top_models(listings: DataFrame, profiles: DataFrame, share: float = 0
     shuffle carries one row per model per task, and the total is a scalar
     subquery. Exact counts satisfy any error bound an estimate would.
     """
-    cur = latest_profiles(profiles).select("car_id", "model")
+    cur = latest_profiles(profiles, ["model"])
     matched = listings.select("car_id").join(cur, "car_id")
     total = matched.select(F.count(F.lit(1))).scalar()
     g = matched.where(F.col("model").isNotNull()).groupBy("model").agg(F.count(F.lit(1)).alias("listings"))

@@ -36,8 +36,8 @@ def _rdiv_sql(a: str, b: str) -> str:
     return f"(sign({a}) * sign({b}) * ((2 * abs({a})::HUGEINT + abs({b})) // (2 * abs({b}))))"
 
 
-def _matched_sales(car_sales: DataFrame, profiles: DataFrame, cols: list) -> DataFrame:
-    cur = latest_profiles(profiles).select("car_id", *cols)
+def _matched_sales(car_sales: DataFrame, profiles: DataFrame, cols: list[str]) -> DataFrame:
+    cur = latest_profiles(profiles, cols)
     return car_sales.join(cur, "car_id")
 
 
@@ -221,7 +221,7 @@ SELECT * FROM r WHERE revenue_rank <= 10
 
 def sale_discount_by_model(car_sales: DataFrame, profiles: DataFrame) -> DataFrame:
     """List against sale totals per model for sales whose current list price is above 0."""
-    m = _matched_sales(car_sales, profiles, ["model", F.col("price").alias("list_price")])
+    m = _matched_sales(car_sales, profiles, ["model", "price"]).withColumnRenamed("price", "list_price")
     m = m.where(F.col("list_price") > 0)
     g = m.groupBy("model").agg(F.count(F.lit(1)).alias("sales"), F.sum("list_price").alias("list_total"),
                                F.sum("sale_price").alias("sale_total"))

@@ -30,7 +30,8 @@ def model_price_trend(profiles: DataFrame) -> DataFrame:
     once to hundredths, NULL when there is no previous year or its mean is 0.
     The window runs over one row per (model, year).
     """
-    cur = latest_profiles(profiles).where(F.col("price").isNotNull() & F.col("date_of_production").isNotNull())
+    cur = latest_profiles(profiles, ["model", "date_of_production", "price"])
+    cur = cur.where(F.col("price").isNotNull() & F.col("date_of_production").isNotNull())
     g = cur.groupBy("model", F.year("date_of_production").alias("year")).agg(
         F.count(F.lit(1)).alias("cars"), F.sum("price").alias("_s"))
     g = g.select("model", "year", "cars", exact_mean("_s", "cars").alias("average_price"))
