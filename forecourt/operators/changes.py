@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..functions.text import key_text
 from ..schema import TABLES, children_of
 from ..session import stage
+from .joins import broadcast_if_small
 
 # Timestamp columns that take the batch time when a batch omits them.
 DEFAULTED_COLUMNS = {
@@ -84,7 +85,7 @@ def validate_sales(batch: DataFrame, sales: DataFrame, cars: DataFrame, buyers:
     """
     car_ids = cars.select(F.col("id").alias("car_id")).distinct().withColumn("_car", F.lit(True))
     buyer_ids = buyers.select(F.col("id").alias("client_id")).distinct().withColumn("_buyer", F.lit(True))
-    dealer_ids = F.broadcast(dealers.select("dealer_id").distinct().withColumn("_dealer", F.lit(True)))
+    dealer_ids = broadcast_if_small(dealers.select("dealer_id").distinct().withColumn("_dealer", F.lit(True)))
     sold = sales.select("car_id").distinct().withColumn("_sold", F.lit(True))
     repeats = (batch.groupBy("car_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
                .select("car_id", F.lit(True).alias("_repeat")))
@@ -206,7 +207,7 @@ def _violations(rows: DataFrame, table: str, t: Mapping[str, DataFrame]) -> Data
             continue
         parent = t[ref.parent].select(*[F.col(p).alias(c) for c, p in zip(ref.columns, ref.parent_columns)]).distinct()
         if ref.parent in BOUNDED_TABLES:
-            parent = F.broadcast(parent)
+            parent = broadcast_if_small(parent)
         out = out.join(parent.withColumn(f"_p{j}", F.lit(True)), list(ref.columns), "left")
         present = None
         for c in ref.columns:

@@ -13,8 +13,8 @@ Cost model:
   clashing keys back to the rows. A key held by a huge number of rows is
   split by adaptive skew-join handling rather than landing in one task.
 * References anti-join children to parent keys. ``dealers`` and
-  ``services`` are bounded reference tables and are broadcast; all other
-  parents are shuffled with the child.
+  ``services`` are small reference tables, broadcast after a size check; all
+  other parents are shuffled with the child.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from pyspark.sql import types as T
 
 from ..functions.text import declared_length, is_blank, key_text, matches
 from ..schema import MODEL_TABLES, TABLES, Reference, TableSpec
+from .joins import broadcast_if_small
 
-# Parent tables with a known small size bound, safe to broadcast.
+# Reference tables expected to stay small; broadcast after a size check.
 BOUNDED_TABLES = frozenset({"dealers", "services"})
 
 VIOLATION_SCHEMA = T.StructType([
@@ -118,7 +119,7 @@ def orphan_rows(child: DataFrame, parent: DataFrame, ref: Reference) -> DataFram
         present = present.where(F.col(c).isNotNull())
     keys = parent.select(*[F.col(pc).alias(f"_p{i}") for i, pc in enumerate(ref.parent_columns)])
     if ref.parent in BOUNDED_TABLES:
-        keys = F.broadcast(keys)
+        keys = broadcast_if_small(keys)
     cond = None
     for i, c in enumerate(ref.columns):
         e = present[c] == keys[f"_p{i}"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import ratio
 from ..functions.text import email_key, is_blank
+from ..operators.joins import broadcast_if_small
 from ..operators.ordered import ordered_scan
 from ..operators.versions import latest_profiles
 from ..sources.tables import read_table, table_path
@@ -108,7 +109,7 @@ def service_by_model(car_services: DataFrame, profiles: DataFrame, services: Dat
     cur = latest_profiles(profiles, ["model"])
     pairs = car_services.select("service_id", "car_id").distinct().join(cur, "car_id")
     g = pairs.groupBy("service_id", "model").agg(F.count(F.lit(1)).alias("cars"))
-    names = F.broadcast(services.select(F.col("id").alias("service_id"), "service_name"))
+    names = broadcast_if_small(services.select(F.col("id").alias("service_id"), "service_name"))
     return g.join(names, "service_id", "left").select("service_id", "service_name", "model", "cars")
 
 

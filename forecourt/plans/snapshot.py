@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality
+from ..operators.joins import broadcast_if_small
 from ..operators.versions import latest_profiles
 from ..schema import MODEL_TABLES, TableSpec
 from ..session import new_work_dir
@@ -43,7 +44,7 @@ def rule_breaks(df: DataFrame, s: TableSpec, parents: dict[str, DataFrame]) -> D
     for j, ref in enumerate(s.references):
         parent = parents[ref.parent].select(*[F.col(p).alias(c) for c, p in zip(ref.columns, ref.parent_columns)])
         if ref.parent in quality.BOUNDED_TABLES:
-            parent = F.broadcast(parent.distinct())
+            parent = broadcast_if_small(parent.distinct())
         else:
             parent = parent.distinct()
         out = _flag(out, parent, list(ref.columns), f"_p{j}")

@@ -95,3 +95,14 @@ def test_last_before_matches_brute_force(spark, rows, slices):
         earlier = sorted((t2, v2) for g2, t2, v2 in rows if g2 == g and t2 < t and v2 is not None)
         want.append((g or "", t, v, earlier[-1][1] if earlier else None))
     assert got == sorted(want)
+
+
+def test_broadcast_only_behind_a_size_check(spark):
+    from forecourt.operators.joins import broadcast_if_small
+    small = spark.range(10)
+    big = spark.range(50)
+    fact = spark.range(1000).withColumnRenamed("id", "k")
+    hinted = fact.join(broadcast_if_small(small, max_rows=20), fact.k == small.id)
+    plain = fact.join(broadcast_if_small(big, max_rows=20), fact.k == big.id)
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
