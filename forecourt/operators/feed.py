@@ -37,11 +37,6 @@ OPS = ("insert", "update", "delete")
 MAX_PRICE = "9999999999.99"
 ENUM_COLUMNS = {"transmission": TRANSMISSION_TYPES, "engine": ENGINE_TYPES, "category": CATEGORY_TYPES,
                 "bodywork": BODY_TYPES}
-TEXT_COLUMNS = ("model", "category", "color", "bodywork", "transmission", "engine")
-
-CONFORMED_COLUMNS = ("feed_id", "car_id", "op", "changed_at", "set_columns", "model", "date_of_production",
-                     "category", "color", "bodywork", "price", "transmission", "engine", "engine_volume",
-                     "bad_columns")
 
 
 def parse_price(text: Column) -> Column:

@@ -30,9 +30,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-OUTPUT_COLUMNS = ("_pos", "_cum", "_prev", "_lower", "_ties", "_n", "_total")
-
-
 def ordered_scan(df: DataFrame, group: str, value: str, tiebreak: list[str],
                  partitions: int | None = None) -> DataFrame:
     """Add ordered statistics of ``value`` within ``group`` (see module docs)."""

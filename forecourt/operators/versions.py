@@ -36,8 +36,3 @@ def latest_profiles(profiles: DataFrame, columns: list[str] | None = None) -> Da
     keep = [c for c in columns if c not in ("car_id", "updated_at")]
     narrow = profiles.select("car_id", "updated_at", *keep)
     return latest_by(narrow, ["car_id"], "updated_at").select("car_id", *[c for c in columns if c != "car_id"])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop exact repeated rows beyond the first."""
-    return df.dropDuplicates()
