@@ -34,7 +34,8 @@ def rdiv(a: Column, b: Column) -> Column:
     b = _col(b).cast(WIDE)
     aa, bb = F.abs(a), F.abs(b)
     q = F.call_function("div", (aa * F.lit(2) + bb).cast(WIDE), (bb * F.lit(2)).cast(WIDE))
-    fits = aa < bb.cast("decimal(38,0)") * F.lit(_LONG_LIMIT).cast(WIDE)
+    # A range guard only, so a double is precise enough and cannot overflow.
+    fits = aa.cast("double") < bb.cast("double") * F.lit(float(_LONG_LIMIT))
     signed = F.when((a < 0) != (b < 0), -q).otherwise(q)
     return F.when((b != 0) & fits, signed)
 

@@ -106,3 +106,11 @@ def test_broadcast_only_behind_a_size_check(spark):
     plain = fact.join(broadcast_if_small(big, max_rows=20), fact.k == big.id)
     assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
+
+
+def test_rdiv_handles_huge_divisors_and_quotients(spark):
+    from decimal import Decimal
+    df = spark.createDataFrame([(Decimal(10) ** 37, Decimal(10) ** 30), (Decimal(10) ** 37, Decimal(3)),
+                                (Decimal(7), Decimal(10) ** 36)], "a decimal(38,0), b decimal(38,0)")
+    got = [r[0] for r in df.select(rdiv(F.col("a"), F.col("b"))).collect()]
+    assert got == [10 ** 7, None, 0]
