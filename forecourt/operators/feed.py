@@ -191,11 +191,11 @@ def merge_feed(profiles: DataFrame, feed: DataFrame, cars: DataFrame, now) -> tu
     with a reason.
     """
     current = latest_profiles(profiles)
-    classified = classify_feed(feed)
+    # The classified feed and the positioned changes are each read by several
+    # later steps; both are written once to the shared work folder and read
+    # back, which avoids computing them twice and cuts the lineage.
+    classified = stage(classify_feed(feed), "feed-classified")
     valid = classified.where(F.col("reason").isNull()).drop("reason", "bad_columns")
-    # The positioned changes feed several aggregates and the quarantine; they
-    # are written once to the shared work folder and read back, which also
-    # cuts the lineage.
     pos = stage(_positioned(valid, current, cars), "feed-positions")
 
     order = F.struct("changed_at", "feed_id")
