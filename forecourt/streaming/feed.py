@@ -28,6 +28,8 @@ from ..sources.bucketed import (BUCKETS, bucket_of, is_committed, read_current,
 from ..sources.tables import read_table, table_path
 from .sales import _batch_name, _run, read_stream
 
+KNOWN_CARS = TableSpec("known_cars", T.StructType([T.StructField("car_id", T.LongType())]), key=("car_id",))
+
 REJECTS = TableSpec("feed_rejects", T.StructType([
     T.StructField("feed_id", T.LongType()), T.StructField("car_id", T.LongType()),
     T.StructField("reason", T.StringType())]), key=("feed_id",))
@@ -69,11 +71,15 @@ def stream_profile_feed(spark: SparkSession, root: str, source: str, work: str,
     order. Other buckets are neither read nor written.
     """
     stored = read_table(spark, table_path(root, "profiles"), PROFILES)
-    cars = read_table(spark, table_path(root, "cars"), "cars").select("id")
-    quarantine, log, versions = (f"{work.rstrip('/')}/{n}" for n in ("quarantine", "changes", "profiles"))
+    cars = read_table(spark, table_path(root, "cars"), "cars").select(F.col("id").alias("car_id")).distinct()
+    quarantine, log, versions, known = (f"{work.rstrip('/')}/{n}"
+                                        for n in ("quarantine", "changes", "profiles", "cars"))
     # Version 0 holds the current stored profiles; every rebuild starts from it.
+    # The known car ids are bucketed the same way, so a micro-batch reads only its buckets.
     start = _batch_name(0)
-    write_version(feed_ops.latest_profiles(stored), versions, start, list(range(BUCKETS)), "car_id", PROFILES)
+    everything = list(range(BUCKETS))
+    write_version(feed_ops.latest_profiles(stored), versions, start, everything, "car_id", PROFILES)
+    write_version(cars, known, start, everything, "car_id", KNOWN_CARS)
     rows = read_stream(spark, source, PROFILE_FEED, max_files).dropDuplicates(["feed_id"])
 
     def write(df: DataFrame, batch_id: int) -> None:
@@ -89,7 +95,8 @@ def stream_profile_feed(spark: SparkSession, root: str, source: str, work: str,
             return
         history = read_history(spark, log, PROFILE_FEED, touched)
         initial = read_version(spark, versions, start, PROFILES, touched)
-        merged, _ = feed_ops.merge_feed(initial, history, cars, now)
+        ids = read_version(spark, known, start, KNOWN_CARS, touched).select(F.col("car_id").alias("id"))
+        merged, _ = feed_ops.merge_feed(initial, history, ids, now)
         write_version(merged, versions, name, touched, "car_id", PROFILES)
 
     _run(rows.writeStream.foreachBatch(write), checkpoint)
