@@ -10,7 +10,11 @@ partial attempt is never read.
 Layout::
 
     <table>/v=<version>/attempt=<id>/_bucket=<b>/part-*.parquet
-    <table>/_commits/<version>        "<attempt id>" then the bucket numbers
+    <table>/_commits/<version>        "<attempt id>", the bucket numbers, "base" for a compaction
+
+An append-only table (a change log) keeps every version's rows; once a
+bucket has many parts, ``compact`` writes its whole history as one base
+version, and later reads of that bucket start there.
 """
 
 from __future__ import annotations
@@ -32,7 +36,8 @@ def bucket_of(key: Column | str, buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
-def _commits(spark: SparkSession, table: str) -> list[tuple[str, str, list[int]]]:
+def _commits(spark: SparkSession, table: str) -> list[tuple[str, str, list[int], bool]]:
+    """(version, attempt, buckets, is_base) of every committed version, oldest first."""
     out = []
     for name in list_dir(spark, f"{table.rstrip('/')}/_commits"):
         if ".tmp-" in name or name.startswith("."):
@@ -42,7 +47,7 @@ def _commits(spark: SparkSession, table: str) -> list[tuple[str, str, list[int]]
         if not lines[0]:
             continue
         buckets = [int(b) for b in lines[1].split(",") if b] if len(lines) > 1 else []
-        out.append((name, lines[0], buckets))
+        out.append((name, lines[0], buckets, len(lines) > 2 and lines[2] == "base"))
     return sorted(out)
 
 
@@ -53,7 +58,7 @@ def is_committed(spark: SparkSession, table: str, version: str) -> bool:
 def bucket_paths(spark: SparkSession, table: str, buckets: list[int] | None = None) -> list[str]:
     """Folders that hold the current rows of the chosen buckets (all when ``None``)."""
     current: dict[int, str] = {}
-    for version, attempt, written in _commits(spark, table):
+    for version, attempt, written, _ in _commits(spark, table):
         for b in written:
             current[b] = f"{table.rstrip('/')}/v={version}/attempt={attempt}/_bucket={b}"
     wanted = current if buckets is None else {b: current[b] for b in buckets if b in current}
@@ -67,8 +72,15 @@ def read_current(spark: SparkSession, table: str, spec: TableSpec, buckets: list
     return spark.read.schema(spec.schema).parquet(*paths).select(*spec.columns)
 
 
-def write_version(df: DataFrame, table: str, version: str, buckets: list[int], key: str, spec: TableSpec) -> bool:
-    """Write the full new content of ``buckets`` as ``version``; False if it is already committed."""
+def write_version(df: DataFrame, table: str, version: str, buckets: list[int], key: str, spec: TableSpec,
+                  base: bool = False) -> bool:
+    """Write the rows of ``buckets`` as ``version``; False if it is already committed.
+
+    For a table that is replaced bucket by bucket, the rows are the buckets'
+    full new content. For an append-only table they are the new rows, unless
+    ``base`` is set: then they are the buckets' whole history so far, and
+    readers of the history start from this version.
+    """
     spark = df.sparkSession
     if is_committed(spark, table, version):
         return False
@@ -76,19 +88,41 @@ def write_version(df: DataFrame, table: str, version: str, buckets: list[int], k
     rows = conform_columns(df, spec).withColumn("_bucket", bucket_of(key))
     rows.write.mode("errorifexists").partitionBy("_bucket").parquet(
         f"{table.rstrip('/')}/v={version}/attempt={attempt}")
-    write_marker(spark, f"{table.rstrip('/')}/_commits/{version}",
-                 attempt + "\n" + ",".join(str(b) for b in sorted(buckets)))
+    text = attempt + "\n" + ",".join(str(b) for b in sorted(buckets)) + ("\nbase" if base else "")
+    write_marker(spark, f"{table.rstrip('/')}/_commits/{version}", text)
     return True
 
 
-def history_paths(spark: SparkSession, table: str, buckets: list[int]) -> list[str]:
-    """Folders of every committed version's rows in ``buckets``, for a table that only appends."""
+def _history(spark: SparkSession, table: str, buckets: list[int]) -> dict[int, list[str]]:
     wanted = set(buckets)
-    paths = [f"{table.rstrip('/')}/v={version}/attempt={attempt}/_bucket={b}"
-             for version, attempt, written in _commits(spark, table) for b in written if b in wanted]
+    parts: dict[int, list[str]] = {b: [] for b in wanted}
+    for version, attempt, written, is_base in _commits(spark, table):
+        for b in written:
+            if b in wanted:
+                path = f"{table.rstrip('/')}/v={version}/attempt={attempt}/_bucket={b}"
+                parts[b] = [path] if is_base else parts[b] + [path]
+    return parts
+
+
+def history_paths(spark: SparkSession, table: str, buckets: list[int]) -> list[str]:
+    """Folders holding the whole history of ``buckets`` of an append-only table."""
+    paths = [p for ps in _history(spark, table, buckets).values() for p in ps]
     return [p for p in paths if path_exists(spark, p)]
 
 
+def parts_per_bucket(spark: SparkSession, table: str, buckets: list[int]) -> dict[int, int]:
+    """How many committed versions hold the history of each bucket since its last base."""
+    return {b: len(ps) for b, ps in _history(spark, table, buckets).items()}
+
+
+def compact(spark: SparkSession, table: str, version: str, buckets: list[int], key: str,
+            spec: TableSpec) -> bool:
+    """Fold the history of ``buckets`` into one base version named ``version``."""
+    if not buckets or is_committed(spark, table, version):
+        return False
+    return write_version(read_history(spark, table, spec, buckets), table, version, buckets, key, spec, base=True)
+
+
 def read_history(spark: SparkSession, table: str, spec: TableSpec, buckets: list[int]) -> DataFrame:
     paths = history_paths(spark, table, buckets)
     if not paths:
@@ -100,7 +134,7 @@ def read_version(spark: SparkSession, table: str, version: str, spec: TableSpec,
     """The rows that one committed version wrote to ``buckets``."""
     wanted = set(buckets)
     paths = [f"{table.rstrip('/')}/v={v}/attempt={attempt}/_bucket={b}"
-             for v, attempt, written in _commits(spark, table) if v == version for b in written if b in wanted]
+             for v, attempt, written, _ in _commits(spark, table) if v == version for b in written if b in wanted]
     paths = [p for p in paths if path_exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], spec.schema)

@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from ..operators import feed as feed_ops
 from ..schema import PROFILE_FEED, PROFILES, TableSpec
 from ..sources.batches import append_batch, read_batches
-from ..sources.bucketed import (BUCKETS, bucket_of, is_committed, read_current, read_history, read_version,
-                                write_version)
+from ..sources.bucketed import (BUCKETS, bucket_of, compact, is_committed, parts_per_bucket, read_current,
+                                read_history, read_version, write_version)
 from ..sources.tables import read_table, table_path
 from .sales import _batch_name, _run, read_stream
 
@@ -60,7 +60,7 @@ def stream_feed_quarantine(spark: SparkSession, source: str, quarantine: str, pa
 
 
 def stream_profile_feed(spark: SparkSession, root: str, source: str, work: str, checkpoint: str, now,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, compact_after: int = 16) -> DataFrame:
     """Keep the profiles of snapshot ``root`` current from a feed stream; returns the profiles.
 
     ``work`` holds the quarantine, the change log and the profiles, the last
@@ -68,7 +68,8 @@ def stream_profile_feed(spark: SparkSession, root: str, source: str, work: str,
     of its cars: it appends its valid changes to those buckets of the log and
     rewrites those buckets of the profiles from the stored profiles and the
     bucket's whole change history, so a late change takes its place in change
-    order. Other buckets are neither read nor written.
+    order. Other buckets are neither read nor written. A bucket whose log
+    has grown to more than ``compact_after`` parts is compacted into one.
     """
     stored = read_table(spark, table_path(root, "profiles"), PROFILES)
     cars = read_table(spark, table_path(root, "cars"), "cars").select(F.col("id").alias("car_id")).distinct()
@@ -91,6 +92,8 @@ def stream_profile_feed(spark: SparkSession, root: str, source: str, work: str,
                    .select(bucket_of("car_id").alias("b")).distinct().collect()]
         write_version(c.where(F.col("reason").isNull()), log, name, touched, "car_id", PROFILE_FEED)
         c.unpersist()
+        crowded = [b for b, n in parts_per_bucket(spark, log, touched).items() if n > compact_after]
+        compact(spark, log, f"{name}c", crowded, "car_id", PROFILE_FEED)
         if not touched or is_committed(spark, versions, name):
             return
         history = read_history(spark, log, PROFILE_FEED, touched)

@@ -67,10 +67,13 @@ def test_profile_feed_stream_matches_batch_merge(spark, sf01, scratch):
     feed_streams.stream_profile_feed(spark, sf01, landing, f"{scratch}/work", f"{scratch}/ck", NOW, max_files=1)
     _land(src, landing, range(2, 5), 5)
     got = feed_streams.stream_profile_feed(spark, sf01, landing, f"{scratch}/work", f"{scratch}/ck", NOW,
-                                           max_files=2)
+                                           max_files=1, compact_after=2)
     t = {n: read_table(spark, table_path(sf01, n), n) for n in ("profiles", "profile_feed", "cars")}
     want, _ = feed_ops.merge_feed(t["profiles"], t["profile_feed"], t["cars"], NOW)
     assert _same(got, want)
+    # With at most two parts per bucket allowed, the change log was compacted along the way.
+    commits = os.listdir(f"{scratch}/work/changes/_commits")
+    assert any(c.endswith("c") for c in commits)
 
 
 def test_feed_quarantine_stream_matches_rejects(spark, sf01, scratch):
