@@ -89,3 +89,16 @@ def test_read_table_refuses_missing_or_mistyped_columns(spark, scratch):
     spark.createDataFrame([(1, "V", "P", "extra")], "id long, vin string, pts string, more string") \
         .write.parquet(f"{scratch}/wide")
     assert read_table(spark, f"{scratch}/wide", "cars").columns == ["id", "vin", "pts"]
+
+
+def test_writes_never_go_over_an_existing_folder(spark, sf01, scratch):
+    import pytest
+
+    from forecourt.sources.tables import write_table
+    sales = read_table(spark, table_path(sf01, "car_sales"), "car_sales")
+    write_table(sales, f"{scratch}/sales", "car_sales")
+    with pytest.raises(FileExistsError):
+        write_table(sales, f"{scratch}/sales", "car_sales")
+    with pytest.raises(FileExistsError):
+        write_sales_by_month(sales, f"{scratch}/sales")
+    assert read_table(spark, f"{scratch}/sales", "car_sales").count() == sales.count()
