@@ -1,18 +1,9 @@
 """Households: buyers linked by a shared e-mail address or phone number.
 
-The links form a graph whose connected components are the households. It
-is solved as a bipartite graph of buyers and contact keys (normalised
-e-mail, exact phone) by minimum-label propagation:
-
-1. every key takes the smallest label of its buyers (a grouped ``min``),
-2. every buyer takes the smallest label of its keys and its own,
-
-until no label changes. Both steps are aggregations that combine map-side,
-so a contact shared by a third of all buyers is still spread over many
-tasks; the join of links to key labels is one row per key on the small side
-and is split by adaptive skew handling on the large side. Each round's
-labels are written to the shared checkpoint folder and read back, which cuts
-lineage and survives executor loss. A buyer with no link is its own household.
+Buyers and their contact keys (normalised e-mail, exact phone) form a graph whose
+connected components are the households. Each key links its buyers in a star to
+the smallest of them, so a contact shared by a third of all buyers adds one link
+per buyer, not one per pair. A buyer with no link is its own household.
 """
 
 from __future__ import annotations
@@ -22,10 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import email_key
 from ..session import stage
-
-
-class NotConverged(RuntimeError):
-    """Labels were still changing after the allowed number of rounds."""
+from .components import connected_components
 
 
 def contact_links(buyers: DataFrame) -> DataFrame:
@@ -36,28 +24,17 @@ def contact_links(buyers: DataFrame) -> DataFrame:
     return mail.unionByName(phone).where(F.col("key").isNotNull()).distinct()
 
 
-def households(buyers: DataFrame, max_rounds: int = 60) -> DataFrame:
+def households(buyers: DataFrame) -> DataFrame:
     """``(buyer_id, household_id, household_size)``: one row per distinct buyer id.
 
-    ``household_id`` is the smallest buyer id of the household. Raises
-    ``NotConverged`` rather than returning partial components.
+    ``household_id`` is the smallest buyer id of the household.
     """
-    links = stage(contact_links(buyers), "household-links")
-    labels = stage(buyers.select(F.col("id").alias("buyer_id")).where(F.col("buyer_id").isNotNull()).distinct()
-                   .withColumn("label", F.col("buyer_id")), "household-labels")
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "buyer_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_label, "key").groupBy("buyer_id").agg(F.min("key_label").alias("offer"))
-        new = labels.join(offered, "buyer_id", "left").select(
-            "buyer_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_moved"))
-        new = stage(new, "household-labels")
-        moved = new.where(F.col("_moved")).limit(1).count()
-        labels = new.drop("_moved")
-        if not moved:
-            break
-    else:
-        raise NotConverged(f"household labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
-    return labels.join(sizes, "label").select("buyer_id", F.col("label").alias("household_id"),
-                                              "household_size")
+    contacts = stage(contact_links(buyers), "household-links")
+    centres = contacts.groupBy("key").agg(F.min("buyer_id").alias("b"))
+    stars = contacts.join(centres, "key").select(F.col("buyer_id").alias("a"), "b")
+    found = connected_components(stars)
+    ids = buyers.select(F.col("id").alias("buyer_id")).where(F.col("buyer_id").isNotNull()).distinct()
+    labels = stage(ids.join(found.withColumnRenamed("id", "buyer_id"), "buyer_id", "left").select(
+        "buyer_id", F.coalesce("label", "buyer_id").alias("household_id")), "household-labels")
+    sizes = labels.groupBy("household_id").agg(F.count(F.lit(1)).alias("household_size"))
+    return labels.join(sizes, "household_id").select("buyer_id", "household_id", "household_size")

@@ -12,8 +12,10 @@ shuffles:
 3. Summarise every ``(slice, group)`` into one row (count, sum, first and last
    value, tie runs at both ends). That table has at most
    ``slices + groups`` rows, and windows over it give each slice its offsets.
-4. Join the offsets back on ``(slice, group)``; the detail side is already
-   partitioned on those columns, so only the small side moves.
+4. Join the offsets back on ``(slice, group)``.
+
+The slices of step 1 are written once to the shared work folder and read by
+steps 2 and 3, so both agree on where each slice begins.
 
 Columns added (``value`` must not be NULL):
 
@@ -30,6 +32,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stage
+
+
 def ordered_scan(df: DataFrame, group: str, value: str, tiebreak: list[str],
                  partitions: int | None = None) -> DataFrame:
     """Add ordered statistics of ``value`` within ``group`` (see module docs)."""
@@ -44,7 +49,9 @@ def ordered_scan(df: DataFrame, group: str, value: str, tiebreak: list[str],
     order = [value, *tiebreak, "_u"]
     keys = ["_g", *order]
     d = d.repartitionByRange(partitions, *keys) if partitions else d.repartitionByRange(*keys)
-    d = d.withColumn("_pid", F.spark_partition_id())
+    # Range bounds are sampled anew by every plan that contains the exchange, so the
+    # slices are written once: both branches below must see the same ones.
+    d = stage(d.withColumn("_pid", F.spark_partition_id()), "ordered-slices")
 
     # Slice summaries from counts per (slice, group, value): aggregates only.
     per_value = d.groupBy("_pid", "_g", value).agg(F.count(F.lit(1)).alias("k"))
@@ -131,7 +138,7 @@ def last_before(df: DataFrame, group: str, order: list[str], value: str, out: st
         .withColumn("_u", F.xxhash64(*[F.col(c) for c in cols]))
     keys = ["_g", *order, "_u"]
     d = d.repartitionByRange(partitions, *keys) if partitions else d.repartitionByRange(*keys)
-    d = d.withColumn("_pid", F.spark_partition_id())
+    d = stage(d.withColumn("_pid", F.spark_partition_id()), "ordered-slices")
     at = F.struct(*[F.col(c) for c in order], F.col("_u"))
     s = d.groupBy("_pid", "_g").agg(F.max_by(value, F.when(F.col(value).isNotNull(), at)).alias("_slice_last"))
     earlier = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

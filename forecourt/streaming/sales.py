@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from ..functions.calendar import month_start
 from ..schema import CAR_SALES, TableSpec
-from ..session import is_local_path, list_dir, local_path, path_exists
+from ..session import is_file, list_dir, path_exists
 from ..sources.batches import append_batch, read_batch
 
 MONTHLY = TableSpec("monthly_sales", T.StructType([
@@ -37,14 +37,7 @@ DEALER_REVENUE = TableSpec("dealer_revenue", T.StructType([
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a glob."""
-    import os
-    if is_local_path(path):
-        single = os.path.isfile(local_path(path))
-    else:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        single = bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(p))
-    if single:
+    if is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 

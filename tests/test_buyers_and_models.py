@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from forecourt.operators.components import connected_components
 from forecourt.operators.households import households
 from forecourt.plans.models import list_price_model
 from forecourt.schema import TABLES
@@ -26,6 +27,14 @@ def test_households_follow_chains_and_ignore_blank_mail(spark):
     assert got == [(1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 1, 4), (5, 5, 1), (6, 6, 1), (7, 7, 1)]
 
 
+def test_long_chains_of_links_settle(spark):
+    n = 1000
+    shuffled = [(i * 617) % n for i in range(n)]  # 617 and 1000 share no factor: every id once
+    links = spark.createDataFrame(list(zip(shuffled, shuffled[1:])) + [(5000, 5001)], "a long, b long")
+    got = {r.id: r.label for r in connected_components(links).collect()}
+    assert got == {**{i: 0 for i in range(n)}, 5000: 5000, 5001: 5000}
+
+
 def test_price_model_held_out_error(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.01")
     pred = list_price_model(spark, root, f"{scratch}/report")
