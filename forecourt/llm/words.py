@@ -66,9 +66,13 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         i = min(j, n)
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and where each text's words begin among them."""
-    gap = _BREAK[data]
+def words_of(data: np.ndarray, offsets: np.ndarray,
+             breaks: np.ndarray = _BREAK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and where each text's words begin among them.
+
+    ``breaks`` says which byte values separate words.
+    """
+    gap = breaks[data]
     begins = ~gap
     ends = begins.copy()
     inner = offsets[(offsets > 0) & (offsets < len(data))]
