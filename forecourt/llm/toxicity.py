@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import buffer_of, chunks, word_hashes, words_of
+from .words import buffer_of, chunks, distinct, word_hashes, words_of
 
 BITS = 18
 _GAP = np.zeros(256, dtype=bool)
@@ -58,11 +58,12 @@ def _bags(batches):
                                           pa.array(sizes, pa.list_(pa.int32()))], names=["toxic", "words", "sizes"])
 
 
-def train_toxicity(labelled: DataFrame, most_docs: int = 8000, rounds: int = 150, rate: float = 0.15,
-                   decay: float = 2e-4, least_docs: int = 3) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, most_docs: int = 12_000, rounds: int = 200, rate: float = 0.1,
+                   least_docs: int = 3, evidence: float = 5.0) -> ToxicityModel:
     """Fit on ``labelled (doc_id, text, toxic)``, at most ``most_docs`` rows of it, picked by a hash of the id.
 
-    Rows without a label are left out. Words in fewer than ``least_docs`` of the documents get no weight.
+    Rows without a label are left out. A word gets a weight if ``least_docs`` toxic documents or more hold
+    it, and more of them than chance explains by ``evidence`` standard deviations.
     """
     some = labelled.where(F.col("toxic").isNotNull()).select(F.xxhash64("doc_id").alias("h"), "text",
                                                             F.col("toxic").cast("int").alias("toxic"))
@@ -76,12 +77,18 @@ def train_toxicity(labelled: DataFrame, most_docs: int = 8000, rounds: int = 150
     none = ToxicityModel(np.zeros(1 << BITS, dtype=np.float32), -4.0)
     if not len(word) or label.min() == label.max():
         return none
-    # Keep words seen in enough documents, each once per sentence.
     doc_of_word = np.repeat(np.arange(len(label)), doc_words)
     sentence = np.repeat(np.arange(len(sizes.flatten())), sizes.flatten().to_numpy())
-    seen = np.unique(word.astype(np.int64) * len(label) + doc_of_word) // len(label)
-    common = np.bincount(seen, minlength=1 << BITS) >= least_docs
-    pair = np.unique(sentence[common[word]] * np.int64(1 << BITS) + word[common[word]])
+    seen, holder = np.divmod(distinct((word.astype(np.uint64) * np.uint64(len(label)) + doc_of_word.astype(np.uint64))),
+                             np.uint64(len(label)))
+    docs_with = np.bincount(seen.astype(np.int64), minlength=1 << BITS)
+    toxic_with = np.bincount(seen.astype(np.int64), label[holder.astype(np.int64)], 1 << BITS)
+    expected = docs_with * label.mean()
+    telling = (toxic_with >= least_docs) & (toxic_with - expected > evidence * np.sqrt(expected * (1 - label.mean())))
+    if not telling.any():
+        return none
+    # Each telling word counts once per sentence.
+    pair = np.unique(sentence[telling[word]] * np.int64(1 << BITS) + word[telling[word]])
     sentence, (names, word) = pair >> BITS, np.unique(pair & ((1 << BITS) - 1), return_inverse=True)
     doc = np.repeat(np.arange(len(label)), doc_sentences)
     w, bias = np.zeros(len(names)), -4.0
@@ -92,11 +99,10 @@ def train_toxicity(labelled: DataFrame, most_docs: int = 8000, rounds: int = 150
         clean = np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-9)), len(label)))
         toxic = np.maximum(1 - clean, 1e-6)
         slope = np.where(label[doc] == 1, -p * clean[doc] / toxic[doc], p) / len(label)
-        g, gb = np.bincount(word, slope[sentence], len(names)) + decay / 10 * w, slope.sum()
+        g, gb = np.bincount(word, slope[sentence], len(names)) + 1e-4 * w, slope.sum()
         m, v, mb, vb = .9 * m + .1 * g, .99 * v + .01 * g * g, .9 * mb + .1 * gb, .99 * vb + .01 * gb * gb
         fix = np.sqrt(1 - .99 ** step) / (1 - .9 ** step)
         w -= rate * fix * m / (np.sqrt(v) + 1e-6)
-        w = np.sign(w) * np.maximum(np.abs(w) - rate * decay, 0)
         bias -= rate * fix * mb / (np.sqrt(vb) + 1e-6)
     weights = none.weights
     weights[names] = w
