@@ -10,7 +10,6 @@ needs no more sequences than its total length demands.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left, insort
 from functools import lru_cache
 from zlib import crc32
@@ -25,34 +24,37 @@ from ..session import stage
 
 ISLANDS, EPOCHS, ROUNDS, POPULATION = 2, 2, 12, 6
 BLOCK_PIECES = 3000
-_WORD = re.compile(r" ?[^ \n]+|\n| ")
-_RUN = re.compile(r"\s[ \n]|[ \n]\s")
-_KNOWN_WORDS = 400_000
+#: Distinct words whose tokens a worker remembers, about 200 bytes each.
+KNOWN_WORDS = 1_000_000
 
 
-class _Encoder:
+class _Encoder(dict):
     """Token ids of texts as little-endian 32-bit bytes; each distinct word is tokenized once.
 
-    A byte-level tokenizer splits texts before every single blank and around every single line
-    feed, so words can be encoded apart. Texts with longer runs of white space are encoded whole.
+    A byte-level tokenizer splits texts before every single blank and on both sides of every single
+    line feed, so the pieces between can be encoded apart. Keys are such pieces, without their blank
+    or with their line feed. Texts with other or longer white space are encoded whole.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [None if _RUN.search(t) else _WORD.findall(t) for t in texts]
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
-        new = list(set().union(*(w for w in words if w)).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
-        find = self.known.__getitem__
-        return [self._encode([t])[0] if w is None else b"".join(map(find, w)) for t, w in zip(texts, words)]
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        ids = self[piece] = self.whole(piece if piece[0] == "\n" else " " + piece)
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        if not text or " ".join(text.split()) != text.replace("\n", " "):
+            return self.whole(text)
+        first, *rest = text.replace("\n", " \n").split(" ")
+        return self.whole(first) + b"".join(map(self.__getitem__, rest))
 
 
 @lru_cache(maxsize=1)
@@ -67,14 +69,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id
         encoder = _encoder(tokenizer)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                some = batch.slice(i, 256)
-                rows = []
-                for doc, ids in zip(some["doc_id"].to_pylist(), encoder.encode([t or "" for t in some["text"].to_pylist()])):
-                    ids += end
-                    n = len(ids) // 4
-                    cuts = [0, *range(n % length or length, n + 1, length)]
-                    rows += [(doc, p, a, b - a, crc32(ids[4 * a:4 * b])) for p, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            rows = []
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                ids = encoder.encode(text.as_py() or "") + end
+                n = len(ids) // 4
+                cuts = [0, *range(n % length or length, n + 1, length)]
+                rows += [(doc, p, a, b - a, crc32(ids[4 * a:4 * b])) for p, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
