@@ -176,7 +176,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
                     seed = (int(block) * ISLANDS + int(island)) * EPOCHS + epoch
                     best.append(_labels(evolve(size, length, seed, known), len(size)))
                 yield pd.DataFrame({"block": f.block, "island": f.island, "sizes": f.sizes, "best": best, "guest": None})
-        state = stage(state.repartition("block", "island").mapInPandas(
+        state = stage(state.repartition(min(blocks * ISLANDS, 2000), "block", "island").mapInPandas(
             run, "block long, island int, sizes array<long>, best array<int>, guest array<int>"), "islands")
         if epoch + 1 < EPOCHS:
             guests = state.select("block", ((F.col("island") + 1) % ISLANDS).alias("island"), F.col("best").alias("guest"))
