@@ -44,7 +44,7 @@ class _Bytes:
         return np.where(b - a >= self.n, h, np.uint64(0))
 
     def picked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts of all runs inside one text; for each the place of its picked string, and that string's hash."""
+        """Starts of all runs inside one text; for each the number of its picked string; and those strings' hashes."""
         count, span = len(self.data) - self.n + 1, self.n - PICK_BYTES + 1
         if count <= 0:
             none = np.zeros(0, dtype=np.int64)
@@ -60,7 +60,9 @@ class _Bytes:
         h = np.minimum(h[:count], h[span - have:span - have + count])
         runs = np.flatnonzero(inside_one_text(self.offsets, self.n, len(self.data)))
         place = (h[runs] & bits).astype(np.int64)
-        return runs, place, self.hashes(place, PICK_BYTES)
+        new = np.ones(len(place), dtype=bool)
+        np.not_equal(place[1:], place[:-1], out=new[1:])
+        return runs, np.cumsum(new) - 1, self.hashes(place[new], PICK_BYTES)
 
 
 def _open_runs(b: _Bytes, answers: pa.Table, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,13 +71,11 @@ def _open_runs(b: _Bytes, answers: pa.Table, ranges: int) -> tuple[np.ndarray, n
     copies = b.copies()
     keys = distinct(copies[copies > 0])
     copied = _member(copies, keys[answered(keys, COPIES, answers, ranges)[1]]) | (_not_first(copies) & (copies > 0))
-    runs, place, h = b.picked()
-    once = np.ones(len(place), dtype=bool)
-    np.not_equal(place[1:], place[:-1], out=once[1:])
-    keys = distinct(h[once])
+    runs, number, h = b.picked()
+    keys = distinct(h)
     shared = keys[answered(keys, PICKED, answers, ranges)[0]]
-    runs = runs[(_member(h, shared) | _member(h, _repeated(h[once])))
-                & ~np.repeat(copied, np.diff(b.offsets))[runs]]
+    may_repeat = _member(h, shared) | _member(h, _repeated(h))
+    runs = runs[may_repeat[number] & ~np.repeat(copied, np.diff(b.offsets))[runs]]
     if not len(runs):
         return copied, runs, runs
     edge = np.zeros(len(b.data) + 1, dtype=np.int32)
@@ -114,10 +114,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, part_bytes: int = PA
     def first(key, table):
         b = _Bytes(table, length)
         copies = b.copies()
-        _, place, h = b.picked()
-        once = np.ones(len(place), dtype=bool)
-        np.not_equal(place[1:], place[:-1], out=once[1:])
-        return send(key[0].as_py(), {PICKED: distinct(h[once]), COPIES: distinct(copies[copies > 0])}, ranges)
+        return send(key[0].as_py(), {PICKED: distinct(b.picked()[2]), COPIES: distinct(copies[copies > 0])}, ranges)
 
     def second(key, table, answers):
         b = _Bytes(table, length)
