@@ -4,7 +4,7 @@ Copies of one text form a group and stay together. Large groups are placed one b
 many small ones in parcels picked by the hash of their text, so what is placed is bounded by
 the number of shards whatever the corpus holds. Placement is vector bin packing: largest
 first, each parcel to the shard whose remaining room points most in the parcel's own
-direction (the largest dot product). A group larger than a quarter of a shard is split.
+direction (the largest dot product). A group larger than a whole shard is split into quarters of one.
 """
 
 from __future__ import annotations
