@@ -70,20 +70,15 @@ def _meet(table):
         wide = np.zeros((len(b), 8), dtype=np.uint8)
         wide[:, :7] = b
         found.append(wide.reshape(-1).view("<u8"))
-    every = np.sort(np.concatenate(found))
-    shared = np.unique(every[1:][every[1:] == every[:-1]])
-    taken = np.zeros(len(shared), dtype=bool)
-    both, later = [], []
-    for keys in found:
-        at = np.searchsorted(keys, shared)
-        here = at < len(keys)
-        here[here] = keys[at[here]] == shared[here]
-        mask = np.zeros((2, len(keys)), dtype=bool)
-        mask[0, at[here]] = True
-        mask[1, at[here & taken]] = True
-        taken |= here
-        both.append(np.packbits(mask[0]).tobytes())
-        later.append(np.packbits(mask[1]).tobytes())
+    # Each part's keys are distinct and parts come in order, so an equal neighbour belongs to an earlier part.
+    every = np.concatenate(found)
+    order = np.argsort(every, kind="stable")
+    same = every[order[1:]] == every[order[:-1]]
+    earlier, shared = np.zeros(len(every), dtype=bool), np.zeros(len(every), dtype=bool)
+    earlier[order[1:]] = shared[order[1:]] = same
+    shared[order[:-1]] |= same
+    cuts = np.cumsum([len(keys) for keys in found])[:-1]
+    both, later = ([np.packbits(x).tobytes() for x in np.split(mask, cuts)] for mask in (shared, earlier))
     return pa.table({"_part": table["_part"], "_kind": table["_kind"], "_range": table["_range"],
                      "_shared": pa.array(both, pa.binary()), "_later": pa.array(later, pa.binary())})
 
