@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .exchange import SENT, answered, in_parts, meet, send
+from .exchange import SENT, answered, in_parts, meet, noted, send, with_note
 from .passages import _member, _not_first, _repeated
 from .suffixes import common_prefixes, suffix_order
 from .words import _BASE, _BYTE, _power, buffer_of, distinct, inside_one_text, mix
@@ -65,35 +65,46 @@ class _Bytes:
         return runs, np.cumsum(new) - 1, self.hashes(place[new], PICK_BYTES)
 
 
-def _open_runs(b: _Bytes, answers: pa.Table, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts that are copies of an earlier one; starts of the runs that may repeat in the others,
-    and for each the start of the first equal run in this part."""
+def _judged(b: _Bytes, answers: pa.Table, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte: whether a run starts there that this part holds first but others may hold too,
+    and whether one starts there that surely stands earlier."""
+    first, again = np.zeros(len(b.data), dtype=bool), np.zeros(len(b.data), dtype=bool)
     copies = b.copies()
     keys = distinct(copies[copies > 0])
     copied = _member(copies, keys[answered(keys, COPIES, answers, ranges)[1]]) | (_not_first(copies) & (copies > 0))
     runs, number, h = b.picked()
+    in_copy = np.repeat(copied, np.diff(b.offsets))[runs]
+    again[runs[in_copy]] = True
     keys = distinct(h)
     shared = keys[answered(keys, PICKED, answers, ranges)[0]]
     may_repeat = _member(h, shared) | _member(h, _repeated(h))
-    runs = runs[may_repeat[number] & ~np.repeat(copied, np.diff(b.offsets))[runs]]
+    runs = runs[may_repeat[number] & ~in_copy]
     if not len(runs):
-        return copied, runs, runs
-    edge = np.zeros(len(b.data) + 1, dtype=np.int32)
-    edge[runs] += 1
-    edge[runs + b.n] -= 1
-    kept = np.flatnonzero(np.cumsum(edge)[:-1] > 0)
+        return first, again
+    kept = np.flatnonzero(_covered(runs, b.n, len(b.data)))
     text = b.data[kept]
     order = suffix_order(text)
     shared = common_prefixes(text, order, b.n)
     whole = np.zeros(len(text), dtype=bool)
     whole[np.searchsorted(kept, runs)] = True
     group = np.cumsum(shared < b.n) - 1
-    first = np.full(group[-1] + 1, len(b.data), dtype=np.int64)
+    origin = np.full(group[-1] + 1, len(b.data), dtype=np.int64)
     live = whole[order]
-    np.minimum.at(first, group[live], kept[order[live]])
+    np.minimum.at(origin, group[live], kept[order[live]])
     by_place = np.empty(len(text), dtype=np.int64)
-    by_place[order] = first[group]
-    return copied, runs, by_place[whole]
+    by_place[order] = origin[group]
+    own = runs == by_place[whole]
+    first[runs[own]] = True
+    again[runs[~own]] = True
+    return first, again
+
+
+def _covered(runs: np.ndarray, length: int, total: int) -> np.ndarray:
+    """Which of ``total`` bytes lie in a run that starts at one of ``runs``."""
+    edge = np.zeros(total + 1, dtype=np.int32)
+    edge[runs] += 1
+    edge[runs + length] -= 1
+    return np.cumsum(edge)[:-1] > 0
 
 
 def drop_repeated_bytes(docs: DataFrame, length: int = 100, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -118,21 +129,18 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, part_bytes: int = PA
 
     def second(key, table, answers):
         b = _Bytes(table, length)
-        _, runs, origin = _open_runs(b, answers, ranges)
-        return send(key[0].as_py(), {RUNS: distinct(b.hashes(runs[runs == origin], length))}, ranges)
+        own, again = _judged(b, answers, ranges)
+        sent = send(key[0].as_py(), {RUNS: distinct(b.hashes(np.flatnonzero(own), length))}, ranges)
+        return with_note(sent, key[0].as_py(), np.packbits(np.concatenate([own, again])).tobytes())
 
     def last(key, table, answers):
         b = _Bytes(table, length)
-        copied, runs, origin = _open_runs(b, answers, ranges)
-        own = runs[runs == origin]
+        own, again = np.unpackbits(np.frombuffer(noted(answers), np.uint8), count=2 * len(b.data)).reshape(2, -1)
+        own = np.flatnonzero(own)
         h = b.hashes(own, length)
         keys = distinct(h)
         later = own[_member(h, keys[answered(keys, RUNS, answers, ranges)[1]])]
-        again = runs[(runs != origin) | _member(origin, later)]
-        edge = np.zeros(len(b.data) + 1, dtype=np.int32)
-        edge[again] += 1
-        edge[again + length] -= 1
-        gone = (np.cumsum(edge)[:-1] > 0) | np.repeat(copied, np.diff(b.offsets))
+        gone = _covered(np.concatenate([np.flatnonzero(again), later]), length, len(b.data))
         step = gone.copy()
         step[1:] &= ~gone[:-1]
         at = b.offsets[:-1][np.diff(b.offsets) > 0]
@@ -151,4 +159,4 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, part_bytes: int = PA
     runs = meet(slim.cogroup(picked.groupBy("_part")).applyInArrow(second, SENT))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) \
         + ", kept binary, n_bytes long, n_removed long, n_spans long"
-    return slim.cogroup(picked.unionByName(runs).groupBy("_part")).applyInArrow(last, schema)
+    return slim.cogroup(runs.groupBy("_part")).applyInArrow(last, schema)

@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: The kind of a row that a part sends to itself.
+NOTE = -1
 SENT = "_part int, _kind int, _range int, _keys binary"
 ANSWER = "_part int, _kind int, _range int, _shared binary, _later binary"
 U = np.uint64
@@ -62,7 +64,20 @@ def send(part: int, by_kind: dict[int, np.ndarray], ranges: int) -> pa.Table:
                                             ("_keys", pa.binary())]))
 
 
-def _meet(table):
+def with_note(sent: pa.Table, part: int, note: bytes) -> pa.Table:
+    """``sent`` with bytes that come back to the part among its answers, so that a later pass needn't find them again."""
+    return pa.concat_tables([sent, pa.table({"_part": [part], "_kind": [NOTE], "_range": [part], "_keys": [note]},
+                                            schema=sent.schema)])
+
+
+def noted(answers: pa.Table) -> bytes:
+    """The part's own note."""
+    return next(s.as_py() for k, s in zip(answers["_kind"].to_pylist(), answers["_shared"]) if k == NOTE)
+
+
+def _meet(key, table):
+    if key[0].as_py() == NOTE:
+        return table.rename_columns({"_keys": "_shared"}).append_column("_later", pa.array([b""] * len(table), pa.binary()))
     table = table.sort_by("_part")
     found = []
     for cell in table["_keys"]:
