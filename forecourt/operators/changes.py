@@ -252,9 +252,10 @@ def update_rows(t: Mapping[str, DataFrame], table: str, changes: DataFrame, now)
     A column present in ``changes`` is set on every matched row, NULL
     included; a column it lacks stays. Keys that match nothing are skipped.
     A key given twice, or a result that breaks a row rule, a unique key or a
-    reference, fails the whole update. Tables with an ``updated_at`` column
-    get ``updated_at = now`` on every matched row, even when nothing changed,
-    unless the change sets it.
+    reference, fails the whole update, and so does a new value for columns
+    by which another table still references the row. Tables with an
+    ``updated_at`` column get ``updated_at = now`` on every matched row, even
+    when nothing changed or the change brings its own time.
     """
     s = TABLES[table]
     key = list(s.key)
@@ -263,16 +264,26 @@ def update_rows(t: Mapping[str, DataFrame], table: str, changes: DataFrame, now)
         raise BatchRejected(f"changes lack key columns {missing}")
     if changes.groupBy(*key).count().where(F.col("count") > 1).limit(1).count():
         raise BatchRejected("a key occurs more than once in the changes")
-    setting = [c for c in changes.columns if c not in key]
-    stamp = "updated_at" in s.columns and "updated_at" not in setting
+    setting = [c for c in changes.columns if c not in key and c != "updated_at"]
     incoming = changes.select(*key, *[F.col(c).alias(f"_new_{c}") for c in setting]).withColumn("_hit", F.lit(True))
     j = t[table].join(incoming, key, "left")
+    for child, ref in children_of(table):
+        moving = [c for c in ref.parent_columns if c in setting]
+        if child.name not in t or not moving:
+            continue
+        same = F.lit(True)
+        for c in moving:
+            same = same & F.col(c).eqNullSafe(F.col(f"_new_{c}").cast(s.schema[c].dataType))
+        moved = j.where(F.col("_hit") & ~same) \
+            .select(*[F.col(p).alias(c) for c, p in zip(ref.columns, ref.parent_columns)])
+        if t[child.name].join(moved, list(ref.columns), "left_semi").limit(1).count():
+            raise BatchRejected(f"{child.name} still references a {table} row whose {', '.join(moving)} would change")
     cols = []
     for f in s.schema.fields:
         c = f.name
         if c in setting:
             cols.append(F.when(F.col("_hit"), F.col(f"_new_{c}").cast(f.dataType)).otherwise(F.col(c)).alias(c))
-        elif c == "updated_at" and stamp:
+        elif c == "updated_at":
             cols.append(F.when(F.col("_hit"), F.lit(now).cast("timestamp")).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))

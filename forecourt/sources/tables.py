@@ -85,8 +85,13 @@ def conform_columns(df: DataFrame, spec: TableSpec | str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, spec: TableSpec | str, partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None) -> None:
-    """Write a table in declared column order and types to a folder that does not exist yet."""
+                sort_within: list[str] | None = None, cluster_by: list[str] | None = None,
+                files: int | None = None) -> None:
+    """Write a table in declared column order and types to a folder that does not exist yet.
+
+    ``cluster_by`` deals rows into files by ranges of these columns and sorts them, so that a
+    lookup by them skips files and row groups by their statistics; ``files`` fixes their number.
+    """
     spark = df.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"refusing to write over existing path {path}")
@@ -94,6 +99,9 @@ def write_table(df: DataFrame, path: str, spec: TableSpec | str, partition_by: l
     extra = [c for c in (partition_by or []) if c not in s.columns]
     out = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in s.schema.fields]
                     + [F.col(c) for c in extra])
+    if cluster_by:
+        out = out.repartitionByRange(*([files] if files else []), *cluster_by)
+        sort_within = sort_within or cluster_by
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     w = out.write.mode("errorifexists")

@@ -153,6 +153,26 @@ def test_generic_update_sets_nulls_and_stamps(spark):
                             NOW)
 
 
+def test_generic_update_always_stamps(spark):
+    t = snapshot(spark)
+    chg = spark.createDataFrame([(1, STAMP - dt.timedelta(days=9))], "car_id long, updated_at timestamp")
+    out = {r.car_id: r for r in changes.update_rows(t, "profiles", chg, NOW)["profiles"].collect()}
+    assert out[1].updated_at.astimezone(UTC) == NOW and out[2].updated_at.astimezone(UTC) == STAMP
+
+
+def test_generic_update_keeps_referenced_columns(spark):
+    t = snapshot(spark)
+    t["photo_albums"] = _df(spark, "photo_albums", [(70, "a", 9), (71, "b", 1)])
+    t["media"] = _df(spark, "media", [(80, 1, 9, "k", None, STAMP, STAMP)])
+    t["album_media"] = _df(spark, "album_media", [(70, 9, 80)])
+    move = "id long, car_id long"
+    with pytest.raises(changes.BatchRejected, match="album_media"):
+        changes.update_rows(t, "photo_albums", spark.createDataFrame([(70, 1)], move), NOW)
+    # The same value is no change, and nothing references album 71.
+    after = changes.update_rows(t, "photo_albums", spark.createDataFrame([(70, 9), (71, 2)], move), NOW)
+    assert {(r.id, r.car_id) for r in after["photo_albums"].collect()} == {(70, 9), (71, 2)}
+
+
 def test_delete_rows_follows_cascades_and_respects_restricts(spark):
     t = snapshot(spark)
     t["photo_albums"] = _df(spark, "photo_albums", [(70, "a", 9), (71, "b", 1)])
