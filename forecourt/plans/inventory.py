@@ -268,12 +268,27 @@ def approx_model_price_quantiles(profiles: DataFrame, accuracy: int = 10_000) ->
 
     ``percentile_approx`` keeps a bounded summary per model and merges it
     map-side; with ``accuracy`` 10,000 the rank error is at most n / 10,000.
+    Where many cars share the estimated price, the next lower price is taken
+    if the share of cars at or below it is closer to the quantile.
     """
     cur = latest_profiles(profiles, ["model", "price"]).where(F.col("price").isNotNull())
     q = F.percentile_approx("price", [0.5, 0.9], accuracy)
     g = cur.groupBy("model").agg(F.count(F.lit(1)).alias("cars"), q.alias("_q"))
-    return g.select("model", "cars", F.col("_q")[0].cast("decimal(12,2)").alias("p50"),
-                    F.col("_q")[1].cast("decimal(12,2)").alias("p90"))
+    priced = cur.select(F.col("model").alias("_model"), "price").join(g, F.col("_model").eqNullSafe(F.col("model")))
+    near = []
+    for i, name in enumerate(("p50", "p90")):
+        v = F.col("_q")[i]
+        near += [F.count_if(F.col("price") <= v).alias(f"{name}_upto"), F.count_if(F.col("price") < v).alias(f"{name}_below"),
+                 F.max(F.when(F.col("price") < v, F.col("price"))).alias(f"{name}_lower")]
+    counted = priced.groupBy("model", "cars", "_q").agg(*near)
+
+    def nearest(i: int, tenths: int, name: str):
+        goal = F.col("cars") * tenths
+        lower_is_nearer = F.abs(F.col(f"{name}_below") * 10 - goal) < F.abs(F.col(f"{name}_upto") * 10 - goal)
+        price = F.when(lower_is_nearer, F.col(f"{name}_lower"))
+        return F.coalesce(price, F.col("_q")[i]).cast("decimal(12,2)").alias(name)
+
+    return counted.select("model", "cars", nearest(0, 5, "p50"), nearest(1, 9, "p90"))
 
 
 def approx_top_models(listings: DataFrame, profiles: DataFrame, share: float = 0.05) -> DataFrame:

@@ -44,6 +44,15 @@ def test_quantile_estimates_within_rank_bounds(spark, data_dir, which):
             assert q * n - 0.01 * n - 1 <= below <= q * n + 0.01 * n + 1, (r.model, q)
 
 
+def test_quantile_estimates_with_ties(spark):
+    # Made-up prices: the 19th and 20th of 37 are equal, so only the 18th splits them in halves.
+    prices = [*range(1, 19), 50, 50, *range(60, 77)]
+    rows = spark.createDataFrame([(i, "A", p) for i, p in enumerate(prices)], "car_id long, model string, price int") \
+        .selectExpr("car_id", "model", "cast(price AS decimal(12,2)) AS price", "timestamp'2024-01-01' AS updated_at")
+    [r] = inventory.approx_model_price_quantiles(rows).collect()
+    assert (r.cars, r.p50, r.p90) == (37, 18, 72)
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "sf0.1"])
 def test_top_models_bounds(spark, data_dir, which):
     root = os.path.join(data_dir, which)
