@@ -30,7 +30,7 @@ from ..functions.text import is_blank
 from ..schema import (BODY_TYPES, CATEGORY_TYPES, ENGINE_TYPES, PROFILE_VALUE_COLUMNS, PROFILES,
                       TRANSMISSION_TYPES)
 from ..session import stage
-from .ordered import last_before
+from .ordered import carry_forward, last_before
 from .versions import latest_profiles
 
 OPS = ("insert", "update", "delete")
@@ -240,6 +240,35 @@ def merge_feed(profiles: DataFrame, feed: DataFrame, cars: DataFrame, now) -> tu
     return merged, invalid.unionByName(stuck)
 
 
+def profile_history(profiles: DataFrame, feed: DataFrame, cars: DataFrame) -> DataFrame:
+    """Every state that a car's profile has had, with the time span in which it held.
+
+    Version 0 is the stored profile; each insert or update that applies makes the next one,
+    numbered on after a delete. ``valid_from`` is the time of the change that made the version
+    (NULL for version 0), ``valid_to`` that of the car's next applied change, deletes included
+    (NULL if none), so the rows without ``valid_to`` are the profiles that ``merge_feed`` returns.
+    """
+    current = latest_profiles(profiles)
+    valid = classify_feed(feed).where(F.col("reason").isNull()).drop("reason", "bad_columns")
+    changes = _positioned(valid, current, cars).where("_effective")
+
+    def state(c: str) -> Column:
+        # An insert sets every column, to NULL where it names none; an update sets those it names.
+        value = F.struct(F.when(_lists(c), F.col(c)).cast(PROFILES.schema[c].dataType).alias("v"))
+        return F.when(_lists(c) | (F.col("op") == "insert"), value).alias(c)
+
+    changes = changes.select("car_id", "op", "changed_at", "feed_id", F.col("op").isin("insert", "update").alias("_makes"),
+                             *[state(c) for c in PROFILE_VALUE_COLUMNS])
+    start = current.select("car_id", F.lit("start").alias("op"), F.lit(None).cast("timestamp").alias("changed_at"),
+                           F.lit(None).cast("long").alias("feed_id"), F.lit(False).alias("_makes"),
+                           *[F.struct(F.col(c).alias("v")).alias(c) for c in PROFILE_VALUE_COLUMNS])
+    states = carry_forward(start.unionByName(changes), "car_id", ["changed_at", "feed_id"], list(PROFILE_VALUE_COLUMNS),
+                           "_makes", "changed_at")
+    return states.where(F.col("op") != "delete").select(
+        "car_id", F.col("_steps").alias("version"), F.col("changed_at").alias("valid_from"),
+        F.col("_ahead").alias("valid_to"), *[F.col(f"{c}.v").alias(c) for c in PROFILE_VALUE_COLUMNS])
+
+
 # --- keyed updates ---------------------------------------------------------------------
 
 def latest_updates(feed: DataFrame) -> DataFrame:

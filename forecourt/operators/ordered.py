@@ -35,23 +35,28 @@ from pyspark.sql import functions as F
 from ..session import stage
 
 
-def ordered_scan(df: DataFrame, group: str, value: str, tiebreak: list[str],
-                 partitions: int | None = None) -> DataFrame:
-    """Add ordered statistics of ``value`` within ``group`` (see module docs)."""
-    cols = df.columns
+def _slices(df: DataFrame, group: str, order: list[str], partitions: int | None) -> DataFrame:
+    """``df`` dealt into slices ``_pid`` of its order within groups ``_g``, written once and read back."""
     # The group travels as a one-field struct: never NULL itself, and equal
     # for equal values (NULL included), so plain equi-joins match NULL groups
     # and keep the partitioning of the windows.
     # A content hash makes the order total among rows that differ anywhere;
     # identical rows may take either position, which nobody can observe.
     d = df.withColumn("_g", F.struct(F.col(group).alias("g"))) \
-        .withColumn("_u", F.xxhash64(*[F.col(c) for c in cols]))
-    order = [value, *tiebreak, "_u"]
-    keys = ["_g", *order]
+        .withColumn("_u", F.xxhash64(*[F.col(c) for c in df.columns]))
+    keys = ["_g", *order, "_u"]
     d = d.repartitionByRange(partitions, *keys) if partitions else d.repartitionByRange(*keys)
     # Range bounds are sampled anew by every plan that contains the exchange, so the
-    # slices are written once: both branches below must see the same ones.
-    d = stage(d.withColumn("_pid", F.spark_partition_id()), "ordered-slices")
+    # slices are written once: all later steps must see the same ones.
+    return stage(d.withColumn("_pid", F.spark_partition_id()), "ordered-slices")
+
+
+def ordered_scan(df: DataFrame, group: str, value: str, tiebreak: list[str],
+                 partitions: int | None = None) -> DataFrame:
+    """Add ordered statistics of ``value`` within ``group`` (see module docs)."""
+    cols = df.columns
+    order = [value, *tiebreak, "_u"]
+    d = _slices(df, group, [value, *tiebreak], partitions)
 
     # Slice summaries from counts per (slice, group, value): aggregates only.
     per_value = d.groupBy("_pid", "_g", value).agg(F.count(F.lit(1)).alias("k"))
@@ -134,11 +139,7 @@ def last_before(df: DataFrame, group: str, order: list[str], value: str, out: st
     each other in either order.
     """
     cols = df.columns
-    d = df.withColumn("_g", F.struct(F.col(group).alias("g"))) \
-        .withColumn("_u", F.xxhash64(*[F.col(c) for c in cols]))
-    keys = ["_g", *order, "_u"]
-    d = d.repartitionByRange(partitions, *keys) if partitions else d.repartitionByRange(*keys)
-    d = stage(d.withColumn("_pid", F.spark_partition_id()), "ordered-slices")
+    d = _slices(df, group, order, partitions)
     at = F.struct(*[F.col(c) for c in order], F.col("_u"))
     s = d.groupBy("_pid", "_g").agg(F.max_by(value, F.when(F.col(value).isNotNull(), at)).alias("_slice_last"))
     earlier = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -147,3 +148,33 @@ def last_before(df: DataFrame, group: str, order: list[str], value: str, out: st
     d = d.select(*cols, "_pid", "_g", F.last(value, ignorenulls=True).over(local).alias("_local"))
     j = d.join(s, ["_pid", "_g"], "inner")
     return j.select(*cols, F.coalesce("_local", "_carried").alias(out))
+
+
+def carry_forward(df: DataFrame, group: str, order: list[str], values: list[str], step: str, ahead: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Each row with the state that its group has reached by then, in ``order``.
+
+    Every column in ``values`` gets its last non-NULL value up to and including the row. ``_steps``
+    counts the rows so far whose ``step`` is true, and ``_ahead`` is ``ahead`` of the next row, NULL
+    on a group's last one. A large group is split into slices as in ``last_before``.
+    """
+    cols = df.columns
+    d = _slices(df, group, order, partitions)
+    at = F.struct(*[F.col(c) for c in order], F.col("_u"))
+    s = d.groupBy("_pid", "_g").agg(
+        F.count_if(step).alias("_slice_steps"), F.min_by(ahead, at).alias("_slice_first"),
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), at)).alias(f"_slice_{v}") for v in values])
+    by_slice = Window.partitionBy("_g").orderBy("_pid")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    s = s.select("_pid", "_g", F.coalesce(F.sum("_slice_steps").over(earlier), F.lit(0)).alias("_steps_before"),
+                 F.lead("_slice_first").over(by_slice).alias("_after"),
+                 *[F.last(f"_slice_{v}", ignorenulls=True).over(earlier).alias(f"_carried_{v}") for v in values])
+    local = Window.partitionBy("_pid", "_g").orderBy(*order, "_u")
+    so_far = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.select(*[c for c in cols if c not in values], "_pid", "_g", F.count_if(step).over(so_far).alias("_local_steps"),
+                 F.lead(ahead).over(local).alias("_local_ahead"),
+                 *[F.last(v, ignorenulls=True).over(so_far).alias(v) for v in values])
+    return d.join(s, ["_pid", "_g"]).select(
+        *[F.coalesce(c, f"_carried_{c}").alias(c) if c in values else F.col(c) for c in cols],
+        (F.col("_local_steps") + F.col("_steps_before")).alias("_steps"),
+        F.coalesce("_local_ahead", "_after").alias("_ahead"))

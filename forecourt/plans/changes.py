@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import changes, feed
+from ..operators import albums, changes, feed
 from ..schema import CAR_SALES, TABLES, TableSpec
 from ..session import new_work_dir
-from ..sources.batches import append_batch, read_batches
+from ..sources.batches import append_batch, committed_attempt, read_batches
 from ..sources.tables import read_table, table_path, write_table
 from .defaults import BATCH_TIME, FIRST_BUYER_ID, FIRST_SALE_ID
 from .feed import _BAD, _SETTABLE, CONFORMED_CTE
@@ -53,6 +53,8 @@ def record_sales(spark: SparkSession, sales_table: str, batch: DataFrame, batch_
     sales table after the job.
     """
     stored = read_batches(spark, sales_table, CAR_SALES)
+    if committed_attempt(spark, sales_table, batch_name):
+        return stored
     accepted, rejected = changes.insert_sales(batch, stored, cars, buyers, dealers, start)
     append_batch(rejected, quarantine, batch_name, _QUARANTINE)
     append_batch(accepted, sales_table, batch_name, CAR_SALES)
@@ -186,3 +188,32 @@ UNION ALL SELECT 'album_media', (SELECT count(*) FROM album_media),
        (SELECT count(*) FROM album_media WHERE NOT {_gone('car_id', 'k')} AND NOT {_gone('album_id', 'ga')}
                                            AND NOT {_gone('media_id', 'gm')})
 """
+
+
+# --- misfiled media ------------------------------------------------------------------------
+
+def reassign_media(spark: SparkSession, root: str, out_dir: str, now=BATCH_TIME) -> DataFrame:
+    """Write all media after the moves to ``out_dir/media.parquet`` and refused moves to ``refused.parquet``."""
+    moved, refused = albums.reassign_media(*[_read(spark, root, n) for n in ("media", "album_media", "photo_albums", "cars")],
+                                           now)
+    refused.write.mode("errorifexists").parquet(table_path(out_dir, "refused"))
+    write_table(moved, table_path(out_dir, "media"), "media")
+    return _read(spark, out_dir, "media")
+
+
+def run_reassign_media(spark: SparkSession, root: str) -> DataFrame:
+    return reassign_media(spark, root, new_work_dir(spark, "media-moves"))
+
+
+REASSIGN_MEDIA_SQL = """
+WITH claims AS (
+  SELECT DISTINCT am.media_id, am.car_id FROM album_media am
+  WHERE am.car_id IN (SELECT id FROM cars)
+    AND EXISTS (SELECT 1 FROM photo_albums a WHERE a.id = am.album_id AND a.car_id = am.car_id)),
+one AS (SELECT m.id, min(c.car_id) AS target FROM media m JOIN claims c ON c.media_id = m.id AND c.car_id <> m.car_id
+        WHERE NOT EXISTS (SELECT 1 FROM album_media x WHERE x.media_id = m.id AND x.car_id = m.car_id)
+        GROUP BY m.id HAVING count(*) = 1)
+SELECT m.id, media_type_id, coalesce(target, car_id) AS car_id, storage_key, filename, created_at,
+       CASE WHEN target IS NULL THEN updated_at ELSE TIMESTAMPTZ '2026-01-01 00:00:00+00' END AS updated_at
+FROM media m LEFT JOIN one ON one.id = m.id
+"""

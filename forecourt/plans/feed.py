@@ -68,6 +68,10 @@ def run_apply_profile_feed(spark: SparkSession, root: str) -> DataFrame:
     return apply_profile_feed(spark, root, new_work_dir(spark, "profile-merge"))
 
 
+def run_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    return feed.profile_history(*[_read(spark, root, n) for n in ("profiles", "profile_feed", "cars")])
+
+
 # --- reference SQL ---------------------------------------------------------------------------
 
 _PRICE = """CASE WHEN regexp_full_match(trim(price, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN

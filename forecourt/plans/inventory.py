@@ -18,6 +18,7 @@ from ..functions.text import email_key, is_blank
 from ..operators.joins import broadcast_if_small
 from ..operators.ordered import ordered_scan
 from ..operators.versions import latest_profiles
+from ..session import stage
 from ..sources.tables import read_table, table_path
 from .sales import LATEST_CTE
 
@@ -400,3 +401,36 @@ def run_buyers_sharing_email(spark, root):
 
 def run_latest_profiles(spark, root):
     return latest_profiles_report(_read(spark, root, "profiles"))
+
+
+def services_together(car_services: DataFrame) -> DataFrame:
+    """Pairs of services linked to the same cars, and how much more often than chance (``lift`` above 1).
+
+    One grouping by car gives its set of services; pairs come from within that set, which is no
+    larger than the list of services. A service paired with itself counts its own cars.
+    """
+    sets = car_services.groupBy("car_id").agg(F.collect_set("service_id").alias("s"))
+    pairs = sets.select("s", F.explode("s").alias("service_id")) \
+        .select("service_id", F.explode("s").alias("other_service_id")).where("service_id <= other_service_id")
+    counts = stage(pairs.groupBy("service_id", "other_service_id").agg(F.count(F.lit(1)).alias("cars")), "service-pairs")
+    own = counts.where("service_id = other_service_id")
+    total = car_services.select(F.count_distinct("car_id")).scalar()
+    return counts.where("service_id < other_service_id") \
+        .join(broadcast_if_small(own.select("service_id", F.col("cars").alias("a"))), "service_id") \
+        .join(broadcast_if_small(own.select("other_service_id", F.col("cars").alias("b"))), "other_service_id") \
+        .select("service_id", "other_service_id", "cars",
+                ((F.col("cars") * total).cast("double") / (F.col("a") * F.col("b"))).alias("lift"))
+
+
+def run_services_together(spark: SparkSession, root: str) -> DataFrame:
+    return services_together(_read(spark, root, "car_services"))
+
+
+SERVICES_TOGETHER_SQL = """
+WITH p AS (SELECT DISTINCT car_id, service_id FROM car_services),
+n AS (SELECT service_id, count(*) AS k FROM p GROUP BY service_id),
+j AS (SELECT x.service_id, y.service_id AS other_service_id, count(*) AS cars
+      FROM p x JOIN p y ON x.car_id = y.car_id AND x.service_id < y.service_id GROUP BY ALL)
+SELECT j.*, CAST(cars * (SELECT count(DISTINCT car_id) FROM p) AS DOUBLE) / (a.k * b.k) AS lift
+FROM j JOIN n a ON a.service_id = j.service_id JOIN n b ON b.service_id = j.other_service_id
+"""

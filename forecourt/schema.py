@@ -232,10 +232,17 @@ PROFILE_FEED = TableSpec(
     required=("feed_id", "changed_at", "received_at", "set_columns"),
 )
 
+LISTING_TIMES = TableSpec(
+    "listing_times",
+    T.StructType([_f("car_id", LONG), _f("dealer_id", LONG), _f("listed_at", TS)]),
+    key=("car_id", "dealer_id", "listed_at"),
+    required=("car_id", "dealer_id"),
+)
+
 # Parents before children: the order for loading, validating and quarantining.
 MODEL_TABLES = (CARS, DEALERS, SERVICES, BUYERS, PROFILES, LISTINGS, CAR_SERVICES, CAR_SALES, MEDIA,
                 PHOTO_ALBUMS, ALBUM_MEDIA)
-TABLES = {t.name: t for t in MODEL_TABLES + (PROFILE_FEED,)}
+TABLES = {t.name: t for t in MODEL_TABLES + (PROFILE_FEED, LISTING_TIMES)}
 
 
 def spec(name: str) -> TableSpec:

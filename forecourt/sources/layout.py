@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 
 from ..functions.calendar import local_date
 from ..schema import CAR_SALES
+from ..schema import spec as table_spec
 from ..session import path_exists
+from .tables import write_table
 
 PARTITION = "sale_month"
 
@@ -84,3 +86,25 @@ def find_buyers(spark: SparkSession, path: str, email: str | None = None, phone:
     if phone is not None:
         df = df.where(F.col("phone") == phone)
     return df
+
+
+#: The columns that lookups go by, for each table that has any beside its own key.
+LOOKUP_COLUMNS = {
+    "listings": ("dealer_id",),
+    "photo_albums": ("car_id",),
+    "media": ("car_id", "media_type_id"),
+    "album_media": ("media_id", "car_id"),
+    "car_services": ("service_id",),
+    "buyers": ("email", "phone"),
+    "car_sales": ("client_id", "dealer_id", "sold_at"),
+}
+
+
+def write_lookup_copy(df: DataFrame, path: str, table: str, column: str, files: int | None = None) -> None:
+    """Write all of ``table`` to a new folder, dealt into files by ranges of ``column``.
+
+    A lookup of a value or range reads only the files and row groups whose statistics admit it.
+    The table's key follows in the order, so a value with very many rows still fills several files.
+    """
+    key = [c for c in table_spec(table).key if c != column]
+    write_table(df, path, table, cluster_by=[column, *key], files=files)

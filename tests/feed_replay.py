@@ -124,3 +124,31 @@ def replay(profiles, feed, car_ids, now):
         elif c["op"] == "delete":
             current.pop(k, None)
     return current
+
+
+def replay_history(profiles, feed, car_ids):
+    """Every state of every car: {(car_id, version): (valid_from, valid_to, values)}."""
+    current, number, out = {}, {}, {}
+    newest = {}
+    for p in profiles:
+        if p["car_id"] not in newest or p["updated_at"] > newest[p["car_id"]]["updated_at"]:
+            newest[p["car_id"]] = p
+    for k, p in newest.items():
+        current[k], number[k] = [p[c] for c in SETTABLE], 0
+        out[k, 0] = (None, None, current[k])
+    changes = [conform(f) for f in {f["feed_id"]: f for f in feed}.values()]
+    for c in sorted((c for c in changes if reason(c) is None), key=lambda r: (r["changed_at"], r["feed_id"])):
+        k, at = c["car_id"], c["changed_at"]
+        if (k in current) == (c["op"] == "insert") or (c["op"] == "insert" and k not in car_ids):
+            continue
+        last = (k, number.get(k, 0))
+        if last in out and out[last][1] is None:
+            out[last] = (out[last][0], at, out[last][2])
+        if c["op"] == "delete":
+            del current[k]
+            continue
+        before = current.get(k, [None] * len(SETTABLE))
+        current[k] = [c[x] if x in c["set_columns"] else v for x, v in zip(SETTABLE, before)]
+        number[k] = number.get(k, 0) + 1
+        out[k, number[k]] = (at, None, current[k])
+    return out

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLE_NAMES = ("cars", "profiles", "dealers", "listings", "services", "car_services", "buyers", "car_sales",
-               "media", "photo_albums", "album_media", "profile_feed")
+               "media", "photo_albums", "album_media", "profile_feed", "listing_times")
 
 
 def duck(root: str):

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feed_replay import replay
+from feed_replay import SETTABLE, replay, replay_history
 from forecourt.operators import feed
 from forecourt.sources.tables import read_table, table_path
 
@@ -42,6 +42,26 @@ def test_merge_matches_sequential_replay(spark, data_dir, which):
     assert rejects.where(F.col("reason").isNull()).count() == 0
 
 
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_history_matches_sequential_replay(spark, data_dir, which):
+    root = os.path.join(data_dir, which)
+    t = {n: read_table(spark, table_path(root, n), n) for n in ("profiles", "profile_feed", "cars")}
+    history = feed.profile_history(t["profiles"], t["profile_feed"], t["cars"])
+    rows = history.withColumns({c: F.unix_micros(c) for c in ("valid_from", "valid_to")}).collect()
+
+    def micros(v):
+        return v if v is None else (v - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+    want = replay_history(_rows(root, "profiles"), _rows(root, "profile_feed"), {r["id"] for r in _rows(root, "cars")})
+    assert len(rows) == len(want)
+    assert {(r.car_id, r.version): (r.valid_from, r.valid_to, [r[c] for c in SETTABLE]) for r in rows} \
+        == {k: (micros(a), micros(b), v) for k, (a, b, v) in want.items()}
+    merged, _ = feed.merge_feed(t["profiles"], t["profile_feed"], t["cars"], NOW)
+    final = history.where("valid_to IS NULL").select("car_id", *SETTABLE)
+    assert final.exceptAll(merged.select("car_id", *SETTABLE)).count() == 0
+    assert final.count() == merged.count()
+
+
 def test_price_text_rules(spark):
     # Made-up feed values covering each conversion rule.
     cases = [(" 23450.5 ", Decimal("23450.50")), ("23450", Decimal("23450.00")), ("1.005", Decimal("1.01")),

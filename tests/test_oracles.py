@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from forecourt.plans import buyers, changes, checks, feed, inventory, sales, storage, streams, trends
+from forecourt.plans import buyers, changes, checks, feed, inventory, sales, storage, streams, trends, turnover
 from oracle import same_rows
 
 JOBS = [
@@ -21,15 +21,17 @@ JOBS = [
     (inventory, n) for n in ("dealer_sell_through", "unsold_stock", "dealer_stock_value", "dealer_model_mix",
                              "service_by_model", "cars_without_media", "unprofiled_cars", "car_catalog",
                              "media_by_type", "price_histogram", "engine_mix_by_year", "model_price_quantiles",
-                             "buyers_sharing_email", "latest_profiles")
+                             "buyers_sharing_email", "latest_profiles", "services_together")
 ] + [
     (feed, n) for n in ("conform_types", "feed_rejects", "price_change_history", "feed_lateness")
 ] + [
-    (changes, n) for n in ("update_rows", "delete_restrict", "delete_cascade")
+    (changes, n) for n in ("update_rows", "delete_restrict", "delete_cascade", "reassign_media")
 ] + [
-    (storage, n) for n in ("read_table", "write_table", "clustered_lookup")
+    (storage, n) for n in ("read_table", "write_table", "clustered_lookup", "lookup_layouts")
 ] + [(buyers, "buyer_households"), (streams, "stream_dealer_revenue")] + [
     (trends, n) for n in ("model_price_trend", "household_purchases", "service_attach_rate")
+] + [
+    (turnover, n) for n in ("dealer_conversion", "dealer_stock_ageing", "model_days_to_sale", "appraise_stock")
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.ordered import last_before, ordered_scan
+from forecourt.operators.ordered import carry_forward, last_before, ordered_scan
 
 
 def _rows(spark, n):
@@ -38,3 +38,14 @@ def test_last_before_over_many_slices(spark):
     w = Window.partitionBy("g").orderBy("v", "id").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("y", F.last("x", ignorenulls=True).over(w))
     assert _same(last_before(df, "g", ["v", "id"], "x", "y", partitions=16), want)
+
+
+def test_carry_forward_over_many_slices(spark):
+    df = _rows(spark, 120_000).withColumn("x", F.when(F.col("v") % 7 == 0, F.col("id"))) \
+        .withColumn("s", F.col("id") % 3 == 0)
+    w = Window.partitionBy("g").orderBy("v", "id")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.select("g", "v", "id", F.last("x", ignorenulls=True).over(run), "s", F.count_if("s").over(run),
+                     F.lead("id").over(w))
+    for slices in (1, 16):
+        assert _same(carry_forward(df, "g", ["v", "id"], ["x"], "s", "id", partitions=slices), want)
