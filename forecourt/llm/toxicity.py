@@ -4,7 +4,8 @@ Labels say which documents are toxic, not where. Multiple-instance learning trea
 document as a bag of sentences: each sentence has its own probability, a document is toxic
 unless every sentence is clean (noisy-or), and the sentence weights are fitted so that the
 document probabilities match the labels. The same weights then point at the offending
-sentences. Features are hashed words, A-Z read as a-z.
+sentences. A sentence without a weighted word is no evidence and counts as clean, so that
+length alone never makes a text toxic. Features are hashed words, A-Z read as a-z.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _STOP[[ord(c) for c in ".!?\n"]] = True
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight per hashed word and the bias of a sentence."""
+    """A weight per hashed word and the bias of a sentence that holds a weighted one."""
     weights: np.ndarray
     bias: float
 
@@ -89,8 +90,9 @@ def train_toxicity(labelled: DataFrame, most_docs: int = 12_000, rounds: int = 2
         return none
     # Each telling word counts once per sentence.
     pair = np.unique(sentence[telling[word]] * np.int64(1 << BITS) + word[telling[word]])
-    sentence, (names, word) = pair >> BITS, np.unique(pair & ((1 << BITS) - 1), return_inverse=True)
-    doc = np.repeat(np.arange(len(label)), doc_sentences)
+    names, word = np.unique(pair & ((1 << BITS) - 1), return_inverse=True)
+    told, sentence = np.unique(pair >> BITS, return_inverse=True)
+    doc = np.repeat(np.arange(len(label)), doc_sentences)[told]
     w, bias = np.zeros(len(names)), -4.0
     m, v, mb, vb = np.zeros_like(w), np.zeros_like(w), 0.0, 0.0
     for step in range(1, rounds + 1):
@@ -113,8 +115,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     """``docs`` with ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on) and ``offending``.
 
     ``offending`` lists the sentences that reach the threshold by themselves, or the worst one of
-    a document that only reaches it as a whole. Whole texts are scored; null, empty and wordless
-    texts score 0. Columns of ``docs`` with these names are replaced.
+    a document that only reaches it as a whole. Whole texts are scored; texts without a weighted
+    word score 0. Columns of ``docs`` with these names are replaced.
     """
     docs = docs.drop("score", "predicted", "offending")
 
@@ -125,8 +127,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
             for i, j in chunks(offsets):
                 part = data[offsets[i]:offsets[j]]
                 word, begin, text, a, b = _sentences(part, offsets[i:j + 1] - offsets[i])
-                z = np.add.reduceat(model.weights[word].astype(np.float64), begin) if len(word) else np.zeros(0)
-                p = 1 / (1 + np.exp(-np.clip(z + model.bias, -30, 30)))
+                weight = model.weights[word].astype(np.float64)
+                z, told = (np.add.reduceat(x, begin) if len(word) else np.zeros(0) for x in (weight, (weight != 0).astype(int)))
+                p = np.where(told > 0, 1 / (1 + np.exp(-np.clip(z + model.bias, -30, 30))), 0.0)
                 score = 1 - np.exp(np.bincount(text, np.log1p(-np.minimum(p, 1 - 1e-12)), j - i))
                 spans: list[list[str]] = [[] for _ in range(j - i)]
                 worst = np.zeros(j - i)

@@ -124,6 +124,17 @@ def test_toxicity_finds_the_sentence(spark):
         assert len(r.offending) == r.predicted and all("Grumblewort" in s for s in r.offending)
 
 
+def test_toxicity_of_long_clean_texts(spark):
+    said = ["fine words about the garden"] * 4  # made-up labels and a made-up insult
+    rows = [(i, ". ".join(said + ["you Grumblewort"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    clean = spark.createDataFrame([(1, "Fine words about the garden. " * 20_000)], "doc_id long, text string")
+    for labelled in (df, df.where("toxic = 0"), df.where("false")):
+        got = score_toxicity(clean, train_toxicity(labelled)).first()
+        assert (got.score, got.predicted, got.offending) == (0, 0, [])
+    assert score_toxicity(df, train_toxicity(df)).where("predicted != toxic").count() == 0
+
+
 def test_perspectives(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "hi <|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 300, "ann", "bye"),
              (2, 0, "system", "alone"), (None, 0, "ann", "lost"), (3, None, None, "x")]  # made-up chat turns
