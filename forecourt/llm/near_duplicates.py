@@ -6,6 +6,10 @@ densification), so one pass over a text gives its whole signature. Bands of the
 are bucket keys. A bucket links its members in stars to its smallest and its largest id,
 so candidate pairs grow with the members, not with their square. Every candidate pair is
 then confirmed on the full shingle sets. Texts with equal sets are one entry throughout.
+
+Members that are neither end of their bucket have not met each other yet. Where such members
+are still in different groups, as in a family of forms that are similar but not similar
+enough, their families are cut into blocks and every two blocks are compared in full.
 """
 
 from __future__ import annotations
@@ -23,6 +27,10 @@ from .shingles import shingle_sets
 from .words import mix
 
 BANDS, ROWS = 40, 8
+#: Shingles in a block of a family; each text counts ``TEXT_COST`` more, which bounds the texts in a block.
+BLOCK_SHINGLES, TEXT_COST = 1 << 20, 1 << 10
+#: Shingles compared at a time: columns of a table with a row per text.
+COLUMNS = 1 << 12
 U = np.uint64
 
 
@@ -79,6 +87,68 @@ def _confirm(percent: int):
     return run
 
 
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    every = np.concatenate(sets)
+    order = np.argsort(every, kind="stable")
+    every, row = every[order], row[order]
+    new = np.ones(len(every), dtype=bool)
+    np.not_equal(every[1:], every[:-1], out=new[1:])
+    column = np.cumsum(new) - 1
+    shared = np.bincount(column)[column] > 1
+    row, column = row[shared], np.cumsum(new[shared]) - 1
+    # Counts within one slice of columns are exact in single precision.
+    common = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    cuts = np.searchsorted(column, np.arange(0, len(column) and column[-1] + 1 + COLUMNS, COLUMNS))
+    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        held = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        held[row[a:b], column[a:b] - i * COLUMNS] = 1
+        common += (held @ held.T).astype(np.int64)
+    np.fill_diagonal(common, [len(s) for s in sets])
+    return common
+
+
+def _linked(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        """Links that join the texts of a table as all links among them do, at most one per text."""
+        sets = list(shingle_sets(table["text"]))
+        size = np.array([len(s) for s in sets])
+        # Rows that share an id may be without words.
+        ids, sets, size = table["id"].to_numpy()[size > 0], [s for s in sets if len(s)], size[size > 0]
+        common = _common(sets)
+        link = 100 * common >= percent * (size[:, None] + size - common)
+        label = ids
+        while True:
+            low = np.where(link, label, np.iinfo(np.int64).max).min(axis=1)
+            if (low == label).all():
+                break
+            label = low
+        joined = label != ids
+        return pa.table({"a": label[joined], "b": ids[joined]})
+    return run
+
+
+def _links_in_families(entries: DataFrame, ends: DataFrame, labels: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links among members that share a bucket, are neither of its ends and have different labels so far."""
+    large = ends.where("members > 3").select("key", F.col("low.b").alias("low"), F.col("high.b").alias("high"))
+    inner = entries.join(large, "key").where((F.col("b") != F.col("low")) & (F.col("b") != F.col("high"))) \
+        .select("key", "b", "n").join(labels.withColumnRenamed("id", "b"), "b", "left")
+    inner = stage(inner.withColumn("label", F.coalesce("label", "b")), "inner-members")
+    open_buckets = inner.groupBy("key").agg(F.min("b").alias("a"), F.min("label").alias("x"), F.max("label").alias("y")) \
+        .where(F.col("x") < F.col("y")).select("key", "a")
+    families = connected_components(inner.select("key", "b").join(open_buckets, "key").select("a", "b").distinct())
+    sized = stage(families.join(inner.groupBy(F.col("b").alias("id")).agg(F.max("n").alias("n")), "id"), "families")
+    blocks = sized.groupBy("label").agg(F.ceil(F.sum(F.col("n") + TEXT_COST) / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    # Every block meets every block once; with two or more, a block meets itself in each meeting.
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    other = F.explode(F.expr("filter(sequence(0, blocks - 1), i -> blocks = 1 or i != own)"))
+    tiles = sized.join(blocks, "label").withColumn("own", own).select("id", "label", "own", other.alias("other")) \
+        .select("id", "label", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return tiles.join(texts.select(F.col("doc_id").alias("id"), "text"), "id") \
+        .groupBy("label", "i", "j").applyInArrow(lambda table: _linked(percent)(table.select(["id", "text"])), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every document.
 
@@ -94,9 +164,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     classes = usable.groupBy("own").agg(F.min("doc_id").alias("first_id"))
     first = usable.groupBy("own").agg(F.min(F.struct("doc_id", "n_shingles", "keys")).alias("r")).select("r.*")
     entries = first.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
-    ends = entries.groupBy("key").agg(F.min(F.struct("b", "n")).alias("low"), F.max(F.struct("b", "n")).alias("high")) \
+    ends = entries.groupBy("key").agg(F.min(F.struct("b", "n")).alias("low"), F.max(F.struct("b", "n")).alias("high"),
+                                      F.count("*").alias("members")) \
         .where(F.col("low.b") < F.col("high.b"))
-    pairs = entries.join(ends, "key").select("b", "n", F.explode(F.array("low", "high")).alias("end")) \
+    pairs = entries.join(ends.drop("members"), "key").select("b", "n", F.explode(F.array("low", "high")).alias("end")) \
         .where((F.col("end.b") != F.col("b"))
                & (100 * F.least("n", "end.n") >= percent * F.greatest("n", "end.n"))) \
         .select(F.least("b", "end.b").alias("a"), F.greatest("b", "end.b").alias("b")).distinct()
@@ -105,7 +176,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     pairs = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b") \
         .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
     links = pairs.select("a", "b", "a_text", "b_text").mapInArrow(_confirm(percent), "a long, b long")
-    labels = connected_components(links).withColumnRenamed("id", "first_id")
+    labels = connected_components(links)
+    more = _links_in_families(entries, ends, labels, texts, percent)
+    labels = connected_components(labels.select(F.col("id").alias("a"), F.col("label").alias("b")).unionByName(more)) \
+        .withColumnRenamed("id", "first_id")
     classes = classes.join(labels, "first_id", "left").select("own", F.coalesce("label", "first_id").alias("component_id"))
     found = sketches.select("doc_id", "n_shingles", "own").join(classes, "own", "left") \
         .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))

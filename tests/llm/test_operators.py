@@ -96,6 +96,17 @@ def test_near_duplicates(docs, texts):
     assert got == {i: (len(sets[i]), of[i], of[i] == i) for i in sets}
 
 
+def test_near_duplicates_in_a_family_of_forms(spark):
+    rng = random.Random(3)  # made-up forms: any two overlap by 83 percent, and two by 85
+    body, fill = [f"w{i}" for i in range(510)], lambda n: [f"v{rng.getrandbits(60)}" for _ in range(n)]
+    forms = [body + fill(50) for _ in range(400)]
+    pairs = [(i, i + 1) for i in range(100, 300, 20)]
+    for i, j in pairs:
+        forms[j] = forms[i][:517] + fill(43)
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(forms)], "doc_id long, text string")
+    assert [(r.component_id, r.doc_id) for r in near_duplicates(df).where("not kept").orderBy("doc_id").collect()] == pairs
+
+
 def test_contamination(spark, docs, texts):
     long_text = _words(texts[-2][1])
     items = [(1, " ".join(long_text[20_000:20_030])), (2, " ".join(long_text[5:17]) + " new"), (3, "One Two"), (4, None), (5, ""),
