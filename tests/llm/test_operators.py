@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from forecourt.llm.byte_runs import drop_repeated_bytes
 from forecourt.llm.contamination import find_contamination
 from forecourt.llm.near_duplicates import near_duplicates
@@ -107,6 +108,14 @@ def test_near_duplicates_in_a_family_of_forms(spark):
     assert [(r.component_id, r.doc_id) for r in near_duplicates(df).where("not kept").orderBy("doc_id").collect()] == pairs
 
 
+def test_pipeline_drops_copies_that_overlap_by_80_percent(spark):
+    same = [f"w{i}" for i in range(454)]
+    texts = [same + [f"{x}{i}" for i in range(n)] for x, n in (("a", 50), ("b", 50), ("c", 130))]
+    assert 0.8 <= len(_shingles(" ".join(texts[0])) & _shingles(" ".join(texts[1]))) / 550 < 0.85
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, df, "").collect()) == [0, 2]
+
+
 def test_contamination(spark, docs, texts):
     long_text = _words(texts[-2][1])
     items = [(1, " ".join(long_text[20_000:20_030])), (2, " ".join(long_text[5:17]) + " new"), (3, "One Two"), (4, None), (5, ""),
