@@ -4,7 +4,7 @@ The corpus is cut into parts in the order of its ids. A part first tells the oth
 short strings it holds, picked by content: of every 100-byte run the 36-byte string with the
 smallest hash. Runs around strings that occur once can't repeat and are left out. Over the
 bytes that remain, each part builds a suffix array; neighbours that share 100 bytes are equal
-runs. Across parts, the sorted runs are cut at common boundaries and merged by binary search.
+runs. Across parts, equal runs are found by their 64-bit hashes, which meet in common ranges.
 """
 
 from __future__ import annotations
