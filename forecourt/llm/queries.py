@@ -19,6 +19,7 @@ from .packing import pack_sequences
 from .passages import drop_repeated_passages
 from .perspectives import rotate_perspectives
 from .shards import balance_shards
+from .token_counts import token_prefixes
 from .toxicity import ToxicityModel, score_toxicity, train_toxicity
 from .url_rules import Rule, judge_urls
 
@@ -102,3 +103,9 @@ def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFram
     """What is left of each document's bytes once 100-byte strings that stand earlier are removed."""
     left = drop_repeated_bytes(_table(spark, root, "documents", "doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many tokens each document has, and whether that is more than 1,024."""
+    counted = token_prefixes(_table(spark, root, "documents", "doc_id", "text"), tokenizer_path())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
