@@ -17,6 +17,7 @@ from .near_duplicates import near_duplicates
 from .neighbours import nearest_neighbours
 from .packing import pack_sequences
 from .passages import drop_repeated_passages
+from .periodic_runs import collapse_runs
 from .perspectives import rotate_perspectives
 from .shards import balance_shards
 from .token_counts import token_prefixes
@@ -27,6 +28,9 @@ URL_RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Ru
              Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
 
 
+BLANKS = r"[\x20\x09-\x0D]+"
+
+
 def _table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet").select(*columns)
 
@@ -86,11 +90,15 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def _words_sha256(text: str = "text"):
+    """A hash of a text's words joined by one blank."""
+    return F.sha2(F.btrim(F.regexp_replace(F.coalesce(text, F.lit("")), BLANKS, " "), F.lit(" ")), 256)
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document once passages that stand earlier are removed."""
     left = drop_repeated_passages(_table(spark, root, "documents", "doc_id", "text"))
-    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
-    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    return left.select("doc_id", "n_words", "n_removed", _words_sha256().alias("kept_sha256"))
 
 
 def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
@@ -109,3 +117,19 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many tokens each document has, and whether that is more than 1,024."""
     counted = token_prefixes(_table(spark, root, "documents", "doc_id", "text"), tokenizer_path())
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's longest stuck phrase, how many it has, and digests of them all and of the text without them."""
+    def line(r):
+        return F.concat_ws(",", r["start"], r["length"], r["period"])
+
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("period"))))
+    found = collapse_runs(docs).withColumn("longest", longest).select(
+        "*", F.col("longest.length"), (-F.col("longest.before")).alias("start"), (-F.col("longest.period")).alias("period"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "start", "length", "period",
+        F.expr("1000 * length div period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        _words_sha256().alias("collapsed_sha256"))
