@@ -18,7 +18,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     if not n:
         return np.zeros(0, dtype=np.int64)
     used = np.unique(text)
-    code = np.zeros(256, dtype=np.uint64)
+    code = np.zeros(int(used[-1]) + 1, dtype=np.uint64)
     code[used] = np.arange(1, len(used) + 1)
     width, place = int(len(used)).bit_length(), max(1, (n - 1).bit_length())
     symbols = code[text]
