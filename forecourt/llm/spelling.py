@@ -21,7 +21,7 @@ from ..session import stage
 from .letter_index import one_error_after
 
 #: Letters in one index, and distinct words that a task counts before it passes them on.
-PART_LETTERS, COUNTED_WORDS = 1 << 21, 500_000
+PART_LETTERS, COUNTED_WORDS = 1 << 18, 500_000
 
 
 def count_words(docs: DataFrame, letters: int = 6) -> DataFrame:
