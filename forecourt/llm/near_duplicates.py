@@ -4,12 +4,14 @@ One-permutation hashing splits the hash range into bins and keeps each bin's sma
 shingle hash; an empty bin borrows from a bin picked by a fixed hash (optimal
 densification), so one pass over a text gives its whole signature. Bands of the signature
 are bucket keys. A bucket links its members in stars to its smallest and its largest id,
-so candidate pairs grow with the members, not with their square. Every candidate pair is
-then confirmed on the full shingle sets. Texts with equal sets are one entry throughout.
-
-Members that are neither end of their bucket have not met each other yet. Where such members
-are still in different groups, as in a family of forms that are similar but not similar
-enough, their families are cut into blocks and every two blocks are compared in full.
+so candidate pairs grow with the members, not with their square. Texts with equal sets are
+one entry throughout, and every link is confirmed on the full shingle sets.
+
+Each text is first compared with the one partner that it shares most buckets with, which joins
+most copies of a text at the cost of one pair each. In a bucket of two or three the star is all
+pairs, so these are compared too. Larger buckets whose members are still in different groups,
+as in a family of forms that are similar but not similar enough, are put together into families;
+a family is cut into blocks, and every two blocks are compared in full.
 """
 
 from __future__ import annotations
@@ -129,16 +131,27 @@ def _linked(percent: int):
     return run
 
 
+def _families(members: DataFrame) -> DataFrame:
+    """``(id, label)``: ``members (key, b)`` that share a key, directly or through others, get one label.
+
+    Most settle with one link per member, to the smallest id met under any of its keys; keys that
+    still hold several labels then join those.
+    """
+    low = members.groupBy("key").agg(F.min("b").alias("a"))
+    labels = connected_components(members.join(low, "key").groupBy("b").agg(F.min("a").alias("a")))
+    held = members.join(labels.withColumnRenamed("id", "b"), "b").select("key", "label").distinct()
+    split = held.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("key", "a")
+    links = held.join(split, "key").select("a", F.col("label").alias("b")).distinct()
+    return connected_components(labels.select(F.col("id").alias("a"), F.col("label").alias("b")).unionByName(links))
+
+
 def _links_in_families(entries: DataFrame, ends: DataFrame, labels: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links among members that share a bucket, are neither of its ends and have different labels so far."""
-    large = ends.where("members > 3").select("key", F.col("low.b").alias("low"), F.col("high.b").alias("high"))
-    inner = entries.join(large, "key").where((F.col("b") != F.col("low")) & (F.col("b") != F.col("high"))) \
-        .select("key", "b", "n").join(labels.withColumnRenamed("id", "b"), "b", "left")
-    inner = stage(inner.withColumn("label", F.coalesce("label", "b")), "inner-members")
-    open_buckets = inner.groupBy("key").agg(F.min("b").alias("a"), F.min("label").alias("x"), F.max("label").alias("y")) \
-        .where(F.col("x") < F.col("y")).select("key", "a")
-    families = connected_components(inner.select("key", "b").join(open_buckets, "key").select("a", "b").distinct())
-    sized = stage(families.join(inner.groupBy(F.col("b").alias("id")).agg(F.max("n").alias("n")), "id"), "families")
+    """Links among members of buckets of four or more that have different labels so far."""
+    members = entries.join(ends.where("members > 3").select("key"), "key").join(labels.withColumnRenamed("id", "b"), "b", "left")
+    members = stage(members.select("key", "b", "n", F.coalesce("label", "b").alias("label")), "bucket-members")
+    split = members.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("key")
+    members = stage(members.join(split, "key").select("key", "b", "n"), "split-buckets")
+    sized = stage(_families(members).join(members.groupBy(F.col("b").alias("id")).agg(F.max("n").alias("n")), "id"), "families")
     blocks = sized.groupBy("label").agg(F.ceil(F.sum(F.col("n") + TEXT_COST) / BLOCK_SHINGLES).cast("int").alias("blocks"))
     # Every block meets every block once; with two or more, a block meets itself in each meeting.
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -167,11 +180,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     ends = entries.groupBy("key").agg(F.min(F.struct("b", "n")).alias("low"), F.max(F.struct("b", "n")).alias("high"),
                                       F.count("*").alias("members")) \
         .where(F.col("low.b") < F.col("high.b"))
-    pairs = entries.join(ends.drop("members"), "key").select("b", "n", F.explode(F.array("low", "high")).alias("end")) \
+    pairs = entries.join(ends, "key").select("b", "n", "members", F.explode(F.array("low", "high")).alias("end")) \
         .where((F.col("end.b") != F.col("b"))
                & (100 * F.least("n", "end.n") >= percent * F.greatest("n", "end.n"))) \
-        .select(F.least("b", "end.b").alias("a"), F.greatest("b", "end.b").alias("b")).distinct()
+        .groupBy("b", F.col("end.b").alias("a")).agg(F.count("*").alias("shared"), F.min("members").alias("members"))
     pairs = stage(pairs, "candidate-pairs")
+    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a"))
+    pairs = best.select("a", "b").unionByName(pairs.where("members <= 3").select("a", "b")) \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     texts = docs.where(F.col("doc_id").isNotNull())
     pairs = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b") \
         .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
