@@ -10,6 +10,7 @@ needs no more sequences than its total length demands.
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left, insort
 from functools import lru_cache
 from zlib import crc32
@@ -17,44 +18,51 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stage
 
 ISLANDS, EPOCHS, ROUNDS, POPULATION = 2, 2, 12, 6
+#: Islands that one task evolves, one after another.
+TASK_ISLANDS = 4
 BLOCK_PIECES = 3000
-#: Distinct words whose tokens a worker remembers, about 200 bytes each.
-KNOWN_WORDS = 1_000_000
-
-
-class _Encoder(dict):
-    """Token ids of texts as little-endian 32-bit bytes; each distinct word is tokenized once.
-
-    A byte-level tokenizer splits texts before every single blank and on both sides of every single
-    line feed, so the pieces between can be encoded apart. Keys are such pieces, without their blank
-    or with their line feed. Texts with other or longer white space are encoded whole.
-    """
+#: How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def fast_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """A byte-level BPE file as a tiktoken encoding, and the file's token id for each of its ranks."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    vocab = spec["model"]["vocab"]
+    # Token strings spell bytes: printable ones as themselves, the others, in order, as characters from 256 on.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    merged = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+    tokens = list(dict.fromkeys([*byte, *map("".join, merged)]))
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks={bytes(byte[c] for c in t): i for i, t in enumerate(tokens)},
+                                 special_tokens={t: len(tokens) + i for i, t in enumerate(special)})
+    return encoding, np.array([*(vocab[t] for t in tokens), *special.values()], dtype="<u4")
+
+
+class _Encoder:
+    """Token ids of texts as little-endian 32-bit bytes."""
 
     def __init__(self, path: str):
-        super().__init__()
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        ids = self[piece] = self.whole(piece if piece[0] == "\n" else " " + piece)
-        return ids
+        self.path = path
+        self.fast, self.id = fast_encoding(path)
 
     def encode(self, text: str) -> bytes:
-        if not text or " ".join(text.split()) != text.replace("\n", " "):
-            return self.whole(text)
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, rest))
+        try:
+            return self.id[self.fast.encode_to_numpy(text, allowed_special="all")].tobytes()
+        except ValueError:  # its pattern gives up on very long white space
+            from tokenizers import Tokenizer
+            ids = Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids
+            return np.array(ids, dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -176,7 +184,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
                     seed = (int(block) * ISLANDS + int(island)) * EPOCHS + epoch
                     best.append(_labels(evolve(size, length, seed, known), len(size)))
                 yield pd.DataFrame({"block": f.block, "island": f.island, "sizes": f.sizes, "best": best, "guest": None})
-        state = stage(state.repartition(min(blocks * ISLANDS, 2000), "block", "island").mapInPandas(
+        state = stage(state.repartition(min(-(-blocks * ISLANDS // TASK_ISLANDS), 2000), "block", "island").mapInPandas(
             run, "block long, island int, sizes array<long>, best array<int>, guest array<int>"), "islands")
         if epoch + 1 < EPOCHS:
             guests = state.select("block", ((F.col("island") + 1) % ISLANDS).alias("island"), F.col("best").alias("guest"))

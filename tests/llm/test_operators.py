@@ -15,7 +15,7 @@ from forecourt.llm.byte_runs import drop_repeated_bytes
 from forecourt.llm.contamination import find_contamination
 from forecourt.llm.near_duplicates import near_duplicates
 from forecourt.llm.neighbours import nearest_neighbours
-from forecourt.llm.packing import pack_sequences
+from forecourt.llm.packing import _best_fit, _encoder, evolve, pack_sequences
 from forecourt.llm.passages import drop_repeated_passages
 from forecourt.llm.perspectives import rotate_perspectives
 from forecourt.llm.shards import balance_shards
@@ -206,6 +206,26 @@ def test_packing(docs, texts):
     assert max(used.values()) <= 1024 and len(used) <= -(-sum(map(len, ids.values())) // 1024) + 1
 
 
+def test_packing_encodes_as_the_tokenizer_does():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, encoder, rng = Tokenizer.from_file(path), _encoder(path), random.Random(6)
+    bits = ["the", " quick", "'ll", "  ", "\n", "\t", "\xa0", "日本語", "Ünïcode", " 12345", "<|endoftext|>", "<|endof", "🎉", "é", "²", "\r\n"]
+    for text in ["".join(rng.choices(bits, k=rng.randint(0, 30))) for _ in range(500)] + [" " * 2_000_000, "a" * 100_000]:
+        assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_evolution_beats_best_fit():
+    rng = np.random.default_rng(3)  # three pieces fill a sequence exactly, which best fit misses
+    cuts = [sorted(rng.integers(1, 500, 2).tolist()) for _ in range(30)]
+    size = [x for a, b in cuts for x in (260 + a // 3, 260 + b // 3, 504 - a // 3 - b // 3)]
+    packed = evolve(size, 1024, seed=1)
+    assert sorted(i for b in packed for i in b) == list(range(90)) and max(sum(size[i] for i in b) for b in packed) <= 1024
+    assert len(packed) < len(_best_fit([], range(90), size, 1024))
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(600, 8)))]
