@@ -210,14 +210,31 @@ def check_album_ownership(t: Mapping[str, DataFrame]) -> DataFrame:
                   _spark_of(t))
 
 
-def all_violations(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Every rule of every table: row rules in one scan per table, then keys and references."""
+def _row_rule_counts(df: DataFrame, s: TableSpec) -> DataFrame:
+    """Rows that break each row rule of a table, counted in one scan."""
+    rules = row_rules(s, ROW_RULE_KINDS)
+    counts = df.agg(*[F.count_if(pred).alias(f"n{i}") for i, (_, pred) in enumerate(rules)])
+    each = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(f"n{i}").alias("violations"))
+                               for i, (rule, _) in enumerate(rules)]))
+    return counts.select(each.alias("r")).select("r.*")
+
+
+def _clash_count(df: DataFrame, cols: list[str]) -> DataFrame:
+    """How many rows share their non-NULL value of ``cols`` with another row: the sizes of such groups, summed."""
+    size = df.dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    return size.where(F.col("n") > 1).agg(F.sum("n").alias("violations"))
+
+
+def violation_counts(t: Mapping[str, DataFrame]) -> DataFrame:
+    """``(table_name, rule, violations)``; counts only, so no violating row is looked up or sent on."""
     parts = []
     for s in _specs(t):
-        parts.append(row_rule_violations(t[s.name], s, ROW_RULE_KINDS))
-        parts.append(key_violations(t[s.name], s, s.pk_rule, list(s.key)))
-        parts += [key_violations(t[s.name], s, rule, list(cols)) for rule, cols in s.unique.items()]
-        parts += [reference_violations(t, s, r) for r in s.references if r.parent in t]
+        if row_rules(s, ROW_RULE_KINDS):
+            parts.append(_row_rule_counts(t[s.name], s).select(F.lit(s.name).alias("table_name"), "rule", "violations"))
+        counts = {rule: _clash_count(t[s.name], list(cols)) for rule, cols in {s.pk_rule: s.key, **s.unique}.items()}
+        counts |= {r.rule: orphan_rows(t[s.name].select(*r.columns), t[r.parent], r).agg(F.count(F.lit(1)).alias("violations"))
+                   for r in s.references if r.parent in t}
+        parts += [n.select(F.lit(s.name).alias("table_name"), F.lit(rule).alias("rule"), "violations") for rule, n in counts.items()]
     return _union(parts, _spark_of(t))
 
 
@@ -235,7 +252,7 @@ def rule_catalog(tables: Iterable[TableSpec] = MODEL_TABLES) -> list[tuple[str,
 def audit_snapshot(t: Mapping[str, DataFrame]) -> DataFrame:
     """Violations per (table_name, rule), listing rules without violations as 0."""
     spark = _spark_of(t)
-    counts = all_violations(t).groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
+    counts = violation_counts(t)
     catalog = spark.createDataFrame(rule_catalog(_specs(t)), "table_name string, rule string")
     return (F.broadcast(catalog).join(counts, ["table_name", "rule"], "left")
             .select("table_name", "rule", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))

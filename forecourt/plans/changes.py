@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ..operators import albums, changes, feed
 from ..schema import CAR_SALES, TABLES, TableSpec
-from ..session import new_work_dir
+from ..session import new_work_dir, stage
 from ..sources.batches import append_batch, committed_attempt, read_batches
 from ..sources.tables import read_table, table_path, write_table
 from .defaults import BATCH_TIME, FIRST_BUYER_ID, FIRST_SALE_ID
@@ -90,6 +90,7 @@ def delete_cars(spark: SparkSession, root: str, keys: DataFrame, out_root: str)
     the job fails. Returns row counts per table before and after.
     """
     t = _tables(spark, root, DELETE_TABLES)
+    keys = stage(keys.select("id").distinct(), "deleted-cars")
     blocked = changes.delete_blockers(t, "cars", keys).limit(1).count()
     if blocked:
         raise changes.BatchRejected("a requested car is still referenced by a profile or a sale")

@@ -255,6 +255,32 @@ FROM car_sales s JOIN latest l ON l.car_id = s.car_id GROUP BY 1, 2
 """
 
 
+def sales_cube(car_sales: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Sales, revenue and distinct buyers by every choice of dealer, body type and month, grand total included.
+
+    ``by_dealer``, ``by_bodywork`` and ``by_month`` tell which columns a row is grouped by. Sales are summed per buyer
+    first, so the eight groupings go over far fewer rows than there are sales.
+    """
+    dims = ["dealer_id", "bodywork", "month"]
+    per_buyer = car_sales.join(latest_profiles(profiles, ["bodywork"]), "car_id", "left") \
+        .groupBy("dealer_id", "bodywork", month_start("sold_at").alias("month"), "client_id") \
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("sale_price").alias("paid"))
+    return per_buyer.cube(*dims).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c.removesuffix('_id')}") for c in dims], F.sum("n").alias("sales_count"),
+        F.sum("paid").cast("decimal(22,2)").alias("revenue"), F.count_distinct("client_id").alias("buyers")) \
+        .select("by_dealer", "by_bodywork", "by_month", *dims, "sales_count", "revenue", "buyers")
+
+
+SALES_CUBE_SQL = f"""
+WITH {LATEST_CTE},
+s AS (SELECT dealer_id, bodywork, {_MONTH} AS month, sale_price, client_id FROM car_sales LEFT JOIN latest USING (car_id))
+SELECT grouping(dealer_id) = 0 AS by_dealer, grouping(bodywork) = 0 AS by_bodywork, grouping(month) = 0 AS by_month,
+       dealer_id, bodywork, month, count(*) AS sales_count, CAST(sum(sale_price) AS DECIMAL(22,2)) AS revenue,
+       count(DISTINCT client_id) AS buyers
+FROM s GROUP BY CUBE (dealer_id, bodywork, month)
+"""
+
+
 # --- jobs -----------------------------------------------------------------------------
 
 def run_dealer_monthly_sales(spark, root):
@@ -299,3 +325,7 @@ def run_sale_discount_by_model(spark, root):
 
 def run_bodywork_monthly_sales(spark, root):
     return bodywork_monthly_sales(_read(spark, root, "car_sales"), _read(spark, root, "profiles"))
+
+
+def run_sales_cube(spark, root):
+    return sales_cube(_read(spark, root, "car_sales"), _read(spark, root, "profiles"))

@@ -121,19 +121,26 @@ FROM g
 """
 
 
-def model_days_to_sale(listing_times: DataFrame, car_sales: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Days from listing until half of a model's listed cars are sold, NULL while more than half are not.
+def _times_to_sale(listing_times: DataFrame, car_sales: DataFrame) -> DataFrame:
+    """``(car_id, listed_at, sold_at)``: each car's first listing and first sale since, NULL while nobody has bought it.
 
-    Unsold cars count as not sold yet, so slow sellers don't vanish from the median. Cars whose only
-    sales precede their listing or have no time are left out. The window runs over one row per model
-    and day count.
+    Cars whose only sales precede their listing or have no time are left out.
     """
     listed = listing_times.where(F.col("listed_at").isNotNull()).groupBy("car_id").agg(F.min("listed_at").alias("listed_at"))
     sales = car_sales.select("car_id", "sold_at", F.lit(True).alias("_sale")).distinct()
     cars = listed.join(sales, "car_id", "left").groupBy("car_id", "listed_at").agg(
         F.min(F.when(F.col("sold_at") >= F.col("listed_at"), F.col("sold_at"))).alias("sold_at"),
         F.max("_sale").alias("_sale"))
-    cars = cars.where(F.col("_sale").isNull() | F.col("sold_at").isNotNull()) \
+    return cars.where(F.col("_sale").isNull() | F.col("sold_at").isNotNull()).drop("_sale")
+
+
+def model_days_to_sale(listing_times: DataFrame, car_sales: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Days from listing until half of a model's listed cars are sold, NULL while more than half are not.
+
+    Unsold cars count as not sold yet, so slow sellers don't vanish from the median. The window runs over
+    one row per model and day count.
+    """
+    cars = _times_to_sale(listing_times, car_sales) \
         .select("car_id", _whole_days(F.col("listed_at"), F.col("sold_at")).alias("days"))
     per_day = cars.join(latest_profiles(profiles, ["model"]), "car_id") \
         .groupBy("model", "days").agg(F.count(F.lit(1)).alias("k"))
@@ -162,6 +169,56 @@ FROM r GROUP BY model
 """
 
 
+def sale_survival(listing_times: DataFrame, car_sales: DataFrame, profiles: DataFrame, as_of: dt.datetime = BATCH_TIME) -> DataFrame:
+    """Chance that a car of each model is still unsold after so many days, with a 95 percent confidence band.
+
+    The Kaplan-Meier estimate: unsold cars count for as long as they have been watched, up to ``as_of``, so the
+    newest stock neither hides slow sellers nor looks like them. The band follows Greenwood's formula. Windows run
+    over one row per model and day count.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    cars = _times_to_sale(listing_times, car_sales).where(F.col("listed_at") <= now) \
+        .select("car_id", "sold_at", _whole_days(F.col("listed_at"), F.coalesce("sold_at", now)).alias("days"))
+    per_day = cars.join(latest_profiles(profiles, ["model"]), "car_id").groupBy("model", "days") \
+        .agg(F.count(F.lit(1)).alias("_cars"), F.count("sold_at").alias("sold"))
+    by_days = Window.partitionBy("model").orderBy("days")
+    events = per_day.withColumn("at_risk", F.sum("_cars").over(Window.partitionBy("model").orderBy(F.desc("days")))) \
+        .where(F.col("sold") > 0)
+    left = F.col("at_risk") - F.col("sold")
+    share = events.select("model", "days", "at_risk", "sold", F.product(left / F.col("at_risk")).over(by_days).alias("unsold_share"),
+                          F.sum(F.when(left > 0, F.col("sold") / (F.col("at_risk") * left))).over(by_days).alias("_v"))
+
+    def bound(sign: int) -> Column:
+        edge = F.col("unsold_share") * (1 + sign * 1.96 * F.sqrt("_v"))
+        return F.when(F.col("unsold_share") > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), edge)))
+    return share.select("model", "days", "at_risk", "sold", "unsold_share", bound(-1).alias("lower"), bound(1).alias("upper"))
+
+
+def run_sale_survival(spark: SparkSession, root: str) -> DataFrame:
+    return sale_survival(*_read(spark, root, "listing_times", "car_sales", "profiles"))
+
+
+SALE_SURVIVAL_SQL = f"""
+WITH {LATEST_CTE},
+l AS (SELECT car_id, min(listed_at) AS t FROM listing_times WHERE listed_at IS NOT NULL GROUP BY car_id),
+c AS (SELECT model, (SELECT min(sold_at) FROM car_sales s WHERE s.car_id = l.car_id AND s.sold_at >= l.t) AS sold_at, t,
+             l.car_id IN (SELECT car_id FROM car_sales) AS in_sales
+      FROM l JOIN latest USING (car_id) WHERE t <= TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+d AS (SELECT model, sold_at IS NOT NULL AS is_sold,
+             (epoch_us(coalesce(sold_at, TIMESTAMPTZ '2026-01-01 00:00:00+00')) - epoch_us(t)) // {DAY} AS days
+      FROM c WHERE sold_at IS NOT NULL OR NOT in_sales),
+e AS (SELECT a.model, a.days, count(*) FILTER (WHERE a.is_sold) AS sold,
+             (SELECT count(*) FROM d b WHERE b.model IS NOT DISTINCT FROM a.model AND b.days >= a.days) AS at_risk
+      FROM d a GROUP BY a.model, a.days),
+k AS (SELECT *, product(1 - sold / at_risk) OVER w AS s, sum(sold / nullif(at_risk * (at_risk - sold), 0)) OVER w AS v
+      FROM e WHERE sold > 0 WINDOW w AS (PARTITION BY model ORDER BY days))
+SELECT model, days, at_risk, sold, s AS unsold_share,
+       CASE WHEN s > 0 THEN greatest(0, least(1, s * (1 - 1.96 * sqrt(v)))) END AS lower,
+       CASE WHEN s > 0 THEN greatest(0, least(1, s * (1 + 1.96 * sqrt(v)))) END AS upper
+FROM k
+"""
+
+
 # --- what stock should sell for ---------------------------------------------------------
 
 def appraise_stock(listings: DataFrame, car_sales: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ JOBS = [
 ] + [
     (sales, n) for n in ("dealer_monthly_sales", "monthly_dealer_rank", "running_dealer_revenue",
                          "monthly_sales_growth", "dealer_revenue_share", "repeat_buyers", "model_sales_stats",
-                         "top_models_by_revenue", "sale_discount_by_model", "bodywork_monthly_sales")
+                         "top_models_by_revenue", "sale_discount_by_model", "bodywork_monthly_sales", "sales_cube")
 ] + [
     (inventory, n) for n in ("dealer_sell_through", "unsold_stock", "dealer_stock_value", "dealer_model_mix",
                              "service_by_model", "cars_without_media", "unprofiled_cars", "car_catalog",
@@ -31,7 +31,7 @@ JOBS = [
 ] + [(buyers, "buyer_households"), (streams, "stream_dealer_revenue")] + [
     (trends, n) for n in ("model_price_trend", "household_purchases", "service_attach_rate")
 ] + [
-    (turnover, n) for n in ("dealer_conversion", "dealer_stock_ageing", "model_days_to_sale", "appraise_stock")
+    (turnover, n) for n in ("dealer_conversion", "dealer_stock_ageing", "model_days_to_sale", "sale_survival", "appraise_stock")
 ]
 
 
