@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import local_date
+from ..functions.money import cents, percent
 from ..functions.text import is_blank
 from ..schema import (BODY_TYPES, CATEGORY_TYPES, ENGINE_TYPES, PROFILE_VALUE_COLUMNS, PROFILES,
                       TRANSMISSION_TYPES)
@@ -269,6 +270,23 @@ def profile_history(profiles: DataFrame, feed: DataFrame, cars: DataFrame) -> Da
         F.col("_ahead").alias("valid_to"), *[F.col(f"{c}.v").alias(c) for c in PROFILE_VALUE_COLUMNS])
 
 
+def profile_at_sale(car_sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Each distinct sale with the version of the car's profile that was in force, and the discount on its list price.
+
+    ``history`` comes from ``profile_history``. A change dated exactly at the sale counts as made before it. Version
+    and attributes are NULL where no profile existed at that moment, and for sales without a time.
+    """
+    sales = car_sales.select("id", "car_id", "sold_at", "sale_price").distinct()
+    versions = history.select("car_id", "version", "valid_from", "valid_to", "model", "bodywork", F.col("price").alias("list_price"))
+    in_force = (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("sold_at"))) \
+        & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("sold_at"))) & F.col("sold_at").isNotNull()
+    known = sales.join(versions, (sales["car_id"] == versions["car_id"]) & in_force, "left").drop(versions["car_id"])
+    list_cents = cents("list_price")
+    discount = F.when(F.col("list_price") > 0, percent(list_cents - cents("sale_price"), list_cents))
+    return known.select(F.col("id").alias("sale_id"), "car_id", "sold_at", "sale_price", "version", "model", "bodywork", "list_price",
+                        discount.alias("discount_percent"))
+
+
 # --- keyed updates ---------------------------------------------------------------------
 
 def latest_updates(feed: DataFrame) -> DataFrame:

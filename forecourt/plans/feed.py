@@ -72,6 +72,10 @@ def run_profile_history(spark: SparkSession, root: str) -> DataFrame:
     return feed.profile_history(*[_read(spark, root, n) for n in ("profiles", "profile_feed", "cars")])
 
 
+def run_profile_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    return feed.profile_at_sale(_read(spark, root, "car_sales"), run_profile_history(spark, root))
+
+
 # --- reference SQL ---------------------------------------------------------------------------
 
 _PRICE = """CASE WHEN regexp_full_match(trim(price, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN
