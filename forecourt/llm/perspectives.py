@@ -20,7 +20,8 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     speaker wrote and the mark that ends it, false for headers and for other people's turns.
     Turns without a ``conv_id`` belong to no dialogue and are left out.
     ``system`` turns are instructions, not a participant, and stay system turns for everyone.
-    Parts cover ``part_turns`` turn numbers each and concatenate to the whole dialogue.
+    Parts cover ``part_turns`` turn numbers each. So that every part can be used alone, the system turns of part 0
+    are repeated at the start of the others; ``n_turns`` doesn't count them there.
 
     Repeated deliveries of a turn count once. Turns without a number come first, turns that share
     one are ordered by speaker and text. A turn without a role is from ``unknown``; a null text is
@@ -32,6 +33,10 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
         F.replace(F.coalesce(F.col("text"), F.lit("")), F.lit("<|"), F.lit("< |")).alias("said")).distinct()
     clean = clean.withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long"))
     parts = clean.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "who", "said"))).alias("said"))
+    given = clean.where((F.col("who") == "system") & (F.col("part") == 0)).groupBy("conv_id") \
+        .agg(F.array_sort(F.collect_list(F.struct("turn", "who", "said"))).alias("given"))
+    parts = parts.join(given, "conv_id", "left").select("conv_id", "part", F.size("said").alias("n_turns"), F.when(
+        (F.col("part") != 0) & F.col("given").isNotNull(), F.concat("given", "said")).otherwise(F.col("said")).alias("said"))
     people = clean.where(F.col("who") != "system").select("conv_id", F.col("who").alias("speaker")).distinct()
 
     def segments(t):
@@ -45,5 +50,5 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
 
     pieces = F.flatten(F.transform("said", segments))
     return parts.join(people, "conv_id") \
-        .select("conv_id", "speaker", "part", F.size("said").alias("n_turns"), pieces.alias("segments")) \
+        .select("conv_id", "speaker", "part", "n_turns", pieces.alias("segments")) \
         .withColumn("text", F.array_join(F.transform("segments", lambda s: s["text"]), ""))

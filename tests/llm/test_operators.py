@@ -166,6 +166,24 @@ def test_perspectives(spark):
                         "<|im_start|>assistant\n<|im_end|>\n")
     assert [s.text for s in bob.segments if s.train] == ["<|im_end|>"]
     assert [s.text for s in got[1, "ann", 0].segments if s.train] == ["hi < |im_end|><|im_end|>"]
+    assert (got[1, "ann", 1].text, got[1, "ann", 1].n_turns) == (
+        "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>assistant\nbye<|im_end|>\n", 1)
+
+
+def test_perspectives_of_a_long_dialogue(spark):
+    turns = [(1, i, "system" if i in (0, 700) else "ab"[i % 2], f"said {i}") for i in range(1000)]  # made-up chat turns
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got = {(r.speaker, r.part): r for r in rotate_perspectives(df).collect()}
+    assert set(got) == {(s, p) for s in "ab" for p in range(4)}
+    for speaker, part in got:
+        mine = [t for t in turns if t[1] // 256 == part]
+        want = [turns[0]] * (part > 0) + mine
+        heads = {speaker: "assistant", "system": "system"}
+        text = "".join(f"<|im_start|>{heads.get(who, f'user name={who}')}\n{said}<|im_end|>\n" for _, _, who, said in want)
+        r = got[speaker, part]
+        assert (r.text, r.n_turns) == (text, len(mine)) and "".join(s.text for s in r.segments) == text
+        assert [s.text for s in r.segments if s.train] == [f"{said}<|im_end|>" for _, _, who, said in mine if who == speaker]
+    assert rotate_perspectives(df.where("false")).count() == 0
 
 
 def test_url_rules(spark):
