@@ -43,6 +43,19 @@ def run_stream_profile_feed(spark: SparkSession, root: str) -> DataFrame:
                                             f"{w}/checkpoint", BATCH_TIME)
 
 
+def run_stream_listing_to_sale(spark: SparkSession, root: str) -> DataFrame:
+    w = new_work_dir(spark, "stream-listing-to-sale")
+    return sales_streams.stream_listing_to_sale(spark, table_path(root, "listing_times"), table_path(root, "car_sales"),
+                                                f"{w}/out", f"{w}/checkpoint")
+
+
+STREAM_LISTING_TO_SALE_SQL = """
+SELECT l.dealer_id, car_id, listed_at, s.id AS sale_id, s.dealer_id AS selling_dealer_id, sold_at,
+       (epoch_us(sold_at) - epoch_us(listed_at)) // 86400000000 AS days
+FROM (SELECT DISTINCT * FROM listing_times) l JOIN (SELECT DISTINCT * FROM car_sales) s USING (car_id)
+WHERE sold_at BETWEEN listed_at AND listed_at + INTERVAL 2160 HOURS
+"""
+
 STREAM_DEALER_REVENUE_SQL = """
 WITH s AS (SELECT DISTINCT * FROM car_sales)
 SELECT dealer_id, count(*) AS sold_cars, CAST(sum(sale_price) AS DECIMAL(22,2)) AS total_revenue

@@ -34,30 +34,25 @@ def model_price_trend(profiles: DataFrame) -> DataFrame:
     cur = cur.where(F.col("price").isNotNull() & F.col("date_of_production").isNotNull())
     g = cur.groupBy("model", F.year("date_of_production").alias("year")).agg(
         F.count(F.lit(1)).alias("cars"), F.sum("price").alias("_s"))
-    g = g.select("model", "year", "cars", exact_mean("_s", "cars").alias("average_price"))
     w = Window.partitionBy("model").orderBy("year")
-    prev_year = F.lag("year").over(w)
-    prev_mean = F.lag("average_price").over(w)
-    prev = F.when(prev_year == F.col("year") - 1, prev_mean)
-    g = g.select("model", "year", "cars", "average_price", prev.alias("previous_average_price"))
-    change = F.when(F.col("previous_average_price") != 0,
-                    percent(cents("average_price") - cents("previous_average_price"),
-                            cents("previous_average_price"), 2, 18))
-    return g.select("model", "year", "cars", "average_price", "previous_average_price",
-                    change.alias("change_percent"))
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag(F.struct("_s", "cars")).over(w))
+    g = g.withColumn("_prev", prev)
+    # The means are compared as fractions of whole cents, so that only the result is rounded.
+    now, before = cents("_s") * F.col("_prev.cars"), cents("_prev._s") * F.col("cars")
+    return g.select("model", "year", "cars", exact_mean("_s", "cars").alias("average_price"),
+                    exact_mean("_prev._s", F.col("_prev.cars")).alias("previous_average_price"),
+                    F.when(before != 0, percent(now - before, before, 2, 18)).alias("change_percent"))
 
 
 MODEL_PRICE_TREND_SQL = f"""
 WITH {LATEST_CTE},
-g AS (SELECT model, CAST(year(date_of_production) AS INTEGER) AS year, count(*) AS cars,
-             CAST({_rdiv_sql('CAST(sum(price) * 100 AS HUGEINT)', 'count(*)')} / 100 AS DECIMAL(12,2)) AS average_price
+g AS (SELECT model, CAST(year(date_of_production) AS INTEGER) AS year, count(*) AS cars, CAST(sum(price) * 100 AS HUGEINT) AS s
       FROM latest WHERE price IS NOT NULL AND date_of_production IS NOT NULL GROUP BY 1, 2),
-p AS (SELECT g.*, q.average_price AS previous_average_price,
-             CAST(g.average_price * 100 AS HUGEINT) AS a, CAST(q.average_price * 100 AS HUGEINT) AS b
+p AS (SELECT g.*, q.cars AS n, q.s AS t, g.s * q.cars AS a, q.s * g.cars AS b
       FROM g LEFT JOIN g q ON q.model IS NOT DISTINCT FROM g.model AND q.year = g.year - 1)
-SELECT model, year, cars, average_price, previous_average_price,
-       CAST(CASE WHEN b IS NULL OR b = 0 THEN NULL ELSE {_rdiv_sql('(a - b) * 10000', 'b')} / 100 END
-            AS DECIMAL(18,2)) AS change_percent
+SELECT model, year, cars, CAST({_rdiv_sql('s', 'cars')} / 100 AS DECIMAL(12,2)) AS average_price,
+       CAST({_rdiv_sql('t', 'n')} / 100 AS DECIMAL(12,2)) AS previous_average_price,
+       CAST(CASE WHEN b <> 0 THEN {_rdiv_sql('((a - b) * 10000)', 'b')} / 100 END AS DECIMAL(18,2)) AS change_percent
 FROM p
 """
 

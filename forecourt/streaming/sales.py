@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.calendar import month_start
-from ..schema import CAR_SALES, TableSpec
+from ..schema import CAR_SALES, TABLES, TableSpec
 from ..session import is_file, list_dir, path_exists
 from ..sources.batches import append_batch, read_batch
 
+DAY_MICROS = 86_400_000_000
+
 MONTHLY = TableSpec("monthly_sales", T.StructType([
     T.StructField("month", T.TimestampType()), T.StructField("sales_count", T.LongType()),
     T.StructField("revenue", T.DecimalType(22, 2))]), key=("month",))
@@ -111,3 +113,25 @@ def stream_sales_dedup(spark: SparkSession, source: str, out_dir: str, checkpoin
     if not path_exists(spark, out_dir):
         return spark.createDataFrame([], CAR_SALES.schema)
     return spark.read.schema(CAR_SALES.schema).parquet(out_dir).select(*CAR_SALES.columns)
+
+
+def stream_listing_to_sale(spark: SparkSession, listings: str, sales: str, out_dir: str, checkpoint: str, days: int = 90,
+                           max_files: int | None = None) -> DataFrame:
+    """Each listing whose car sells within ``days`` days, appended to a Parquet folder once both are known.
+
+    Listings and sales are joined as streams, whichever comes first. Rows may be weeks late, so the state keeps every
+    distinct listing and sale, spread by car. The file sink's log and the checkpoint keep a restart from losing or
+    repeating a match. Rows without a time match nothing.
+    """
+    listed = read_stream(spark, listings, TABLES["listing_times"], max_files).select("dealer_id", "car_id", "listed_at") \
+        .where(F.col("listed_at").isNotNull()).dropDuplicates()
+    sold = read_stream(spark, sales, CAR_SALES, max_files).where(F.col("sold_at").isNotNull()).dropDuplicates(["id"]) \
+        .select(F.col("id").alias("sale_id"), F.col("car_id").alias("sold_car"), F.col("dealer_id").alias("selling_dealer_id"), "sold_at")
+    waited = F.unix_micros("sold_at") - F.unix_micros("listed_at")
+    matches = listed.join(sold, (F.col("car_id") == F.col("sold_car")) & waited.between(0, days * DAY_MICROS)) \
+        .select("dealer_id", "car_id", "listed_at", "sale_id", "selling_dealer_id", "sold_at",
+                F.call_function("div", waited, F.lit(DAY_MICROS)).alias("days"))
+    _run(matches.writeStream.format("parquet").outputMode("append").option("path", out_dir), checkpoint)
+    if not path_exists(spark, out_dir):
+        return spark.createDataFrame([], matches.schema)
+    return spark.read.schema(matches.schema).parquet(out_dir)

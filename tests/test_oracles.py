@@ -28,7 +28,7 @@ JOBS = [
     (changes, n) for n in ("update_rows", "delete_restrict", "delete_cascade", "reassign_media")
 ] + [
     (storage, n) for n in ("read_table", "write_table", "clustered_lookup", "lookup_layouts")
-] + [(buyers, "buyer_households"), (streams, "stream_dealer_revenue")] + [
+] + [(buyers, "buyer_households"), (streams, "stream_dealer_revenue"), (streams, "stream_listing_to_sale")] + [
     (trends, n) for n in ("model_price_trend", "household_purchases", "service_attach_rate")
 ] + [
     (turnover, n) for n in ("dealer_conversion", "dealer_stock_ageing", "model_days_to_sale", "sale_survival", "appraise_stock")

@@ -8,11 +8,11 @@ import os
 import pyarrow.parquet as pq
 
 from forecourt.operators import feed as feed_ops
-from forecourt.plans import reports
+from forecourt.plans import reports, streams
 from forecourt.sources.tables import read_table, table_path
 from forecourt.streaming import feed as feed_streams
 from forecourt.streaming import sales as sales_streams
-from oracle import rows_of_spark
+from oracle import rows_of_spark, same_rows
 
 NOW = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -84,3 +84,17 @@ def test_feed_quarantine_stream_matches_rejects(spark, sf01, scratch):
                                               max_files=1)
     want = feed_ops.feed_rejects(read_table(spark, src, "profile_feed"))
     assert _same(got, want)
+
+
+def test_listing_to_sale_resumes_whichever_side_comes_first(spark, sf001, scratch):
+    listings, sales = table_path(sf001, "listing_times"), table_path(sf001, "car_sales")
+    out = [f"{scratch}/{x}" for x in ("listings", "sales", "out", "ck")]
+    _land(sales, out[1], range(0, 1), 2)
+    _land(listings, out[0], range(0, 2), 3)
+    first = sales_streams.stream_listing_to_sale(spark, *out, max_files=1).count()
+    _land(sales, out[1], range(1, 2), 2)
+    _land(listings, out[0], range(2, 3), 3)
+    sales_streams.stream_listing_to_sale(spark, *out, max_files=1)
+    got = sales_streams.stream_listing_to_sale(spark, *out, max_files=1)
+    ok, msg = same_rows(got, streams.STREAM_LISTING_TO_SALE_SQL, sf001)
+    assert ok and 0 < first < got.count(), msg
