@@ -73,8 +73,8 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def conform_feed(feed: DataFrame) -> DataFrame:
-    """Convert every feed row's text to declared types and list the columns that failed."""
+def conform_feed(feed: DataFrame, *keep: str) -> DataFrame:
+    """Convert every feed row's text to declared types and list the columns that failed; columns in ``keep`` stay too."""
     price, volume, day = parse_price(F.col("price")), parse_int(F.col("engine_volume")), \
         parse_date(F.col("date_of_production"))
     bad = F.array_sort(F.array_compact(F.array(
@@ -85,7 +85,7 @@ def conform_feed(feed: DataFrame) -> DataFrame:
     return feed.select(
         "feed_id", "car_id", "op", "changed_at", "set_columns", "model", day.alias("date_of_production"),
         "category", "color", "bodywork", price.alias("price"), "transmission", "engine",
-        volume.alias("engine_volume"), bad.alias("bad_columns"))
+        volume.alias("engine_volume"), bad.alias("bad_columns"), *keep)
 
 
 def _lists(c: str) -> Column:

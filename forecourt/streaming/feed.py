@@ -36,8 +36,8 @@ REJECTS = TableSpec("feed_rejects", T.StructType([
 
 
 def _classified(batch: DataFrame) -> DataFrame:
-    conformed = feed_ops.conform_feed(batch)
-    return batch.join(conformed.select("feed_id", feed_ops.reject_reason(conformed).alias("reason")), "feed_id")
+    conformed = feed_ops.conform_feed(batch.withColumn("as_received", F.struct(*batch.columns)), "as_received")
+    return conformed.select("as_received.*", feed_ops.reject_reason(conformed).alias("reason"))
 
 
 def stream_feed_quarantine(spark: SparkSession, source: str, quarantine: str, passed: str, checkpoint: str,
