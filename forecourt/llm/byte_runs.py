@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .exchange import SENT, answered, in_parts, meet, noted, send, with_note
+from .exchange import SENT, answered, in_parts, meet, noted, put_back, send, set_aside, with_note
 from .passages import _member, _not_first, _repeated
 from .suffixes import common_prefixes, suffix_order
 from .words import _BASE, _BYTE, _power, buffer_of, distinct, inside_one_text, mix
@@ -118,7 +118,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, part_bytes: int = PA
     """
     if length <= PICK_BYTES:
         raise ValueError(f"a run needs more than {PICK_BYTES} bytes")
-    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "_part", "_at", "_cut")
+    docs = set_aside(docs.drop("kept", "n_bytes", "n_removed", "n_spans"))
     texts, ranges = in_parts(docs, part_bytes)
     slim = texts.groupBy("_part")
 
@@ -159,4 +159,4 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, part_bytes: int = PA
     runs = meet(slim.cogroup(picked.groupBy("_part")).applyInArrow(second, SENT))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) \
         + ", kept binary, n_bytes long, n_removed long, n_spans long"
-    return slim.cogroup(runs.groupBy("_part")).applyInArrow(last, schema)
+    return put_back(slim.cogroup(runs.groupBy("_part")).applyInArrow(last, schema))

@@ -19,9 +19,19 @@ from pyspark.sql import functions as F
 NOTE = -1
 SENT = "_part int, _kind int, _range int, _keys binary"
 ANSWER = "_part int, _kind int, _range int, _shared binary, _later binary"
+WORK_COLUMNS = ("_part", "_at", "_cut")
 U = np.uint64
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with columns renamed that ``in_parts`` needs for itself; ``put_back`` gives them their names again."""
+    return docs.withColumnsRenamed({c: f"_own{c}" for c in WORK_COLUMNS if c in docs.columns})
+
+
+def put_back(docs: DataFrame) -> DataFrame:
+    return docs.withColumnsRenamed({f"_own{c}": c for c in WORK_COLUMNS})
+
+
 def in_parts(docs: DataFrame, part_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, int]:
     """``docs`` with ``_part``, about ``part_bytes`` of text each, and how many ranges to cut hashes into.
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .exchange import SENT, answered, in_parts, meet, send
+from .exchange import SENT, answered, in_parts, meet, put_back, send, set_aside
 from .words import buffer_of, chunks, distinct, inside_one_text, mix, window_hashes, word_hashes, words_of
 
 PERIOD, COVER = 13, (0, 1, 3, 9)
@@ -126,7 +126,7 @@ def drop_repeated_passages(docs: DataFrame, words: int = 20, part_bytes: int = P
     """
     if words <= PERIOD:
         raise ValueError(f"a passage needs more than {PERIOD} words")
-    docs = docs.drop("n_words", "n_removed", "_part", "_at", "_cut")
+    docs = set_aside(docs.drop("n_words", "n_removed"))
     texts, ranges = in_parts(docs, part_bytes)
     slim = texts.groupBy("_part")
 
@@ -159,4 +159,4 @@ def drop_repeated_passages(docs: DataFrame, words: int = 20, part_bytes: int = P
     anchors = meet(slim.applyInArrow(first, SENT))
     runs = meet(slim.cogroup(anchors.groupBy("_part")).applyInArrow(second, SENT))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", n_words long, n_removed long"
-    return slim.cogroup(anchors.unionByName(runs).groupBy("_part")).applyInArrow(last, schema)
+    return put_back(slim.cogroup(anchors.unionByName(runs).groupBy("_part")).applyInArrow(last, schema))
