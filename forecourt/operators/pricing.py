@@ -5,22 +5,30 @@ one-hot encoded, unseen or NULL values get their own slot), engine volume
 and production year (NULLs imputed with the median, plus a flag). The label
 is the logarithm of the price, so errors are relative, and a gradient-boosted
 tree ensemble is fitted. Training is distributed: each boosting round is a
-pass over the partitioned training rows.
+pass over the partitioned training rows, and more cars mean more partitions,
+not larger ones.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .ordered import ordered_scan
 from .versions import latest_profiles
 
 CATEGORICAL = ("model", "bodywork", "category", "transmission", "engine")
 NUMERIC = ("engine_volume", "year")
 
+# Encoded features (cars times columns, one for each label) that one task trains on. The trees keep
+# four bytes for each, and every pass reads them up to three times: about 260 MB a task.
+TRAIN_FEATURES_PER_TASK = 20_000_000
+
 
 def price_features(profiles: DataFrame) -> DataFrame:
     """Current profiles of usable cars (price above 0, model known) with feature columns."""
@@ -49,7 +57,17 @@ def price_pipeline(max_iter: int = 60, max_depth: int = 5, seed: int = 7) -> Pip
 
 
 def fit_price_model(train: DataFrame, **kw) -> PipelineModel:
-    return price_pipeline(**kw).fit(train)
+    """Fit the pipeline; ``train`` is counted and read several times, so it should be stored.
+
+    The trees train on cars dealt out by the size of their encoded features, which are kept for all
+    rounds and take far more room than the few short columns of ``train``.
+    """
+    *encoding, trees = price_pipeline(**kw).getStages()
+    encoder = Pipeline(stages=encoding).fit(train)
+    width = encoder.transform(train).schema["features"].metadata["ml_attr"]["num_attrs"]
+    parts = max(train.rdd.getNumPartitions(), math.ceil(train.count() * width / TRAIN_FEATURES_PER_TASK))
+    fitted = trees.fit(encoder.transform(train.repartition(parts, "car_id")))
+    return PipelineModel([*encoder.stages, fitted])
 
 
 def predict_prices(model: PipelineModel, cars: DataFrame) -> DataFrame:
@@ -58,6 +76,8 @@ def predict_prices(model: PipelineModel, cars: DataFrame) -> DataFrame:
 
 
 def median_relative_error(predictions: DataFrame) -> DataFrame:
-    """One row: the exact median of |predicted - price| / price."""
+    """One row: the exact median of |predicted - price| / price, from an ordered scan over all tasks."""
     err = F.abs(F.col("predicted_price") - F.col("price").cast("double")) / F.col("price").cast("double")
-    return predictions.select(F.median(err).alias("median_relative_error"))
+    placed = ordered_scan(predictions.select(F.lit("all").alias("cars"), err.alias("error")), "cars", "error", [])
+    # The middle row, or both of an even number.
+    return placed.where((F.col("_pos") * 2 - F.col("_n")).isin(0, 1, 2)).agg(F.avg("error").alias("median_relative_error"))

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from forecourt.operators import pricing
 from forecourt.operators.components import connected_components
 from forecourt.operators.households import households
 from forecourt.plans.models import list_price_model
@@ -42,3 +45,30 @@ def test_price_model_held_out_error(spark, data_dir, scratch):
     assert pred.where(F.col("predicted_price") <= 0).count() == 0
     err = spark.read.parquet(f"{scratch}/report").first()[0]
     assert err <= 0.15
+
+
+def test_price_model_trains_in_parts_of_bounded_size(spark, monkeypatch):
+    # Made-up cars, all in one partition.
+    cars = spark.range(0, 1000, 1, 1).select(
+        F.col("id").alias("car_id"), *[F.concat(F.lit("v:"), F.col("id") % 3).alias(c) for c in pricing.CATEGORICAL],
+        *[(F.col("id") % 7).cast("double").alias(c) for c in pricing.NUMERIC],
+        *[F.lit(0.0).alias(f"{c}_missing") for c in pricing.NUMERIC], (F.col("id") % 3).cast("double").alias("label"))
+    parts, fit = [], GBTRegressor.fit
+
+    def counted_fit(self, rows, *args):
+        parts.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(self, rows, *args)
+
+    monkeypatch.setattr(GBTRegressor, "fit", counted_fit)
+    monkeypatch.setattr(pricing, "TRAIN_FEATURES_PER_TASK", 2000, raising=False)
+    pricing.fit_price_model(cars, max_iter=1)
+    assert sum(parts) == 1000
+    assert max(parts) <= 150
+
+
+@pytest.mark.parametrize("predicted, median", [([], None), ([110], 0.1), ([150, 90, 100], 0.1), ([100, 80, 140, 200], 0.3),
+                                               ([120, 80, 120, 100, 300, 80], 0.2)])
+def test_median_relative_error_is_exact(spark, predicted, median):
+    rows = spark.createDataFrame([(i, 100, float(p)) for i, p in enumerate(predicted)], "car_id long, price int, predicted_price double")
+    got = [r[0] for r in pricing.median_relative_error(rows).collect()]
+    assert got == [median if median is None else pytest.approx(median)]
